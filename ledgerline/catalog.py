@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
+from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
 from ledgerline.plans import silver as S
 from ledgerline.plans.gold import Gold, build_gold
@@ -96,3 +97,85 @@ category_share = _report(R.category_share)
 cost_segments = _report(R.cost_segments)
 customer_segments = _report(R.customer_segments)
 customer_lifespan = _report(R.customer_lifespan)
+
+# --- data-quality checks and profiles ---------------------------------------------
+
+
+def check_customer_keys(spark, base_dir):
+    return Q.check_key(silver_customers(spark, base_dir), "cust_id")
+
+
+def check_product_ids(spark, base_dir):
+    return Q.check_key(silver_products(spark, base_dir), "prd_id")
+
+
+def check_customer_padding(spark, base_dir):
+    return Q.check_padding(silver_customers(spark, base_dir),
+                           ["cust_firstname", "cust_lastname", "cust_marital_status", "cust_gndr"])
+
+
+def check_product_padding(spark, base_dir):
+    return Q.check_padding(silver_products(spark, base_dir), ["prd_nm", "prd_line"],
+                           keep=["prd_id", "prd_key", "prd_nm", "prd_line"])
+
+
+def check_category_padding(spark, base_dir):
+    return Q.check_padding(read_table(spark, base_dir, "erp_px_cat_g1v2"),
+                           ["cat", "subcat", "maintenace"])
+
+
+def profile_code_values(spark, base_dir):
+    return Q.profile_code_values(silver_customers(spark, base_dir), silver_products(spark, base_dir),
+                                 read_table(spark, base_dir, "erp_px_cat_g1v2"))
+
+
+def check_product_cost(spark, base_dir):
+    return Q.check_product_cost(silver_products(spark, base_dir))
+
+
+def check_product_dates(spark, base_dir):
+    return Q.check_product_dates(silver_products(spark, base_dir))
+
+
+def check_zero_dates(spark, base_dir):
+    return Q.check_zero_dates(read_table(spark, base_dir, "crm_sales_details"))
+
+
+def profile_next_start(spark, base_dir):
+    return Q.profile_next_start(read_table(spark, base_dir, "crm_prd_info"))
+
+
+def profile_gender_mapping(spark, base_dir):
+    return Q.profile_gender_mapping(read_table(spark, base_dir, "erp_cust_az12"))
+
+
+def check_int_dates(spark, base_dir):
+    return Q.check_int_dates(read_table(spark, base_dir, "crm_sales_details"))
+
+
+def check_ship_after_order(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return Q.check_ship_after_order(silver_sales(spark, base_dir, as_of))
+
+
+def check_birthdates(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return Q.check_birthdates(read_table(spark, base_dir, "erp_cust_az12"), as_of)
+
+
+def check_measures(spark, base_dir):
+    return Q.check_measures(read_table(spark, base_dir, "crm_sales_details"))
+
+
+def check_erp_duplicate_ids(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return Q.check_erp_duplicate_ids(silver_demographics(spark, base_dir, as_of),
+                                     silver_locations(spark, base_dir, as_of))
+
+
+def check_orphan_sales(spark, base_dir, as_of=DEFAULT_AS_OF):
+    gold = gold_from(spark, base_dir, as_of)
+    return Q.check_orphan_sales(gold.sales, gold.customers, gold.products)
+
+
+def check_unmatched_customers(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return Q.check_unmatched_customers(silver_customers(spark, base_dir),
+                                       silver_demographics(spark, base_dir, as_of),
+                                       silver_locations(spark, base_dir, as_of))
