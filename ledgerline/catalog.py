@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
+from ledgerline.plans import analytics as A
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
 from ledgerline.plans import silver as S
@@ -179,3 +180,49 @@ def check_unmatched_customers(spark, base_dir, as_of=DEFAULT_AS_OF):
     return Q.check_unmatched_customers(silver_customers(spark, base_dir),
                                        silver_demographics(spark, base_dir, as_of),
                                        silver_locations(spark, base_dir, as_of))
+
+# --- analytics ------------------------------------------------------------------
+
+
+def customer_report(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.customer_report(gold_from(spark, base_dir, as_of), as_of)
+
+
+def product_report(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.product_report(gold_from(spark, base_dir, as_of))
+
+
+def order_summary(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.order_summary(silver_sales(spark, base_dir, as_of))
+
+
+def order_value_by_month(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.order_value_by_month(order_summary(spark, base_dir, as_of))
+
+
+def cohort_retention(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.cohort_retention(gold_from(spark, base_dir, as_of))
+
+
+def new_customers_by_month(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.new_customers_by_month(gold_from(spark, base_dir, as_of))
+
+
+def rfm_scores(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.rfm_scores(gold_from(spark, base_dir, as_of), as_of)
+
+
+def category_yearly_growth(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.category_yearly_growth(gold_from(spark, base_dir, as_of))
+
+
+def shipping_performance(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.shipping_performance(silver_sales(spark, base_dir, as_of))
+
+
+def sales_cube(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.sales_cube(gold_from(spark, base_dir, as_of))
+
+
+def fact_sales_as_of(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.fact_sales_as_of(silver_sales(spark, base_dir, as_of), silver_products(spark, base_dir, as_of))
