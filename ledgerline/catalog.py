@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
 from ledgerline.plans import analytics as A
+from ledgerline.plans import exploration as X
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
 from ledgerline.plans import silver as S
@@ -226,3 +227,41 @@ def sales_cube(spark, base_dir, as_of=DEFAULT_AS_OF):
 
 def fact_sales_as_of(spark, base_dir, as_of=DEFAULT_AS_OF):
     return A.fact_sales_as_of(silver_sales(spark, base_dir, as_of), silver_products(spark, base_dir, as_of))
+
+# --- approximate, sampled and model-based analytics -------------------------------
+
+
+def approx_monthly_customers(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return X.approx_monthly_customers(silver_sales(spark, base_dir, as_of))
+
+
+def approx_order_value_quantiles(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return X.approx_order_value_quantiles(order_summary(spark, base_dir, as_of))
+
+
+def approx_top_products(spark, base_dir):
+    return X.approx_top_products(read_table(spark, base_dir, "crm_sales_details"))
+
+
+def sales_sample_by_category(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return X.sales_sample_by_category(gold_from(spark, base_dir, as_of))
+
+
+def sales_trend_fit(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return X.sales_trend_fit(gold_from(spark, base_dir, as_of))
+
+
+def monthly_sales_forecast(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return X.monthly_sales_forecast(gold_from(spark, base_dir, as_of), as_of)
+
+
+def customer_clusters(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return X.customer_clusters(gold_from(spark, base_dir, as_of), as_of=as_of)
+
+
+def frequent_product_sets(spark, base_dir):
+    return X.frequent_product_sets(read_table(spark, base_dir, "crm_sales_details"))
+
+
+def product_association_rules(spark, base_dir):
+    return X.product_association_rules(read_table(spark, base_dir, "crm_sales_details"))

@@ -1,0 +1,53 @@
+"""Approximate heavy hitters with a mergeable frequency summary.
+
+Each task keeps a Misra-Gries summary of at most ``k`` counters over its
+rows, fed one Arrow batch at a time: a batch's exact counts are added, and
+when more than ``k`` counters are live the (k+1)-th largest count is
+subtracted from all of them.  Every subtraction removes at least (k+1)
+times its amount from a total of at most n, so any key is undercounted by
+at most n / (k + 1) in total; summing the task summaries keeps that bound.
+Only the summaries (at most ``k`` rows per task) are shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summarize(key: str, k: int):
+    def run(batches):
+        counts: dict = {}
+        for pdf in batches:
+            vc = pdf[key].dropna().value_counts()
+            for value, c in vc.items():
+                counts[value] = counts.get(value, 0) + int(c)
+            if len(counts) > k:
+                cut = sorted(counts.values(), reverse=True)[k]
+                counts = {v: c - cut for v, c in counts.items() if c > cut}
+        if counts:
+            yield pd.DataFrame({key: list(counts.keys()), "_count": list(counts.values())})
+    return run
+
+
+def heavy_hitters(df: DataFrame, key: str, min_share: float, max_error_share: float,
+                  count_name: str = "approx_count") -> DataFrame:
+    """Keys on at least ``min_share`` of all rows, with estimated counts.
+
+    Estimates are low by at most ``max_error_share`` x n.  The result holds
+    every key with a true share of at least ``min_share`` and none whose
+    share is below ``min_share - max_error_share``.  NULL keys are ignored
+    but counted in n.
+    """
+    k = math.ceil(1.0 / max_error_share)
+    n = df.count()
+    key_type = df.schema[key].dataType
+    schema = T.StructType([T.StructField(key, key_type), T.StructField("_count", T.LongType())])
+    summaries = df.select(key).mapInPandas(_summarize(key, k), schema)
+    merged = summaries.groupBy(key).agg(F.sum("_count").alias(count_name))
+    floor = (min_share - max_error_share) * n
+    return merged.where(F.col(count_name) >= F.lit(floor))
