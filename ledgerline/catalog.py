@@ -17,6 +17,8 @@ from ledgerline.plans import analytics as A
 from ledgerline.plans import exploration as X
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
+from ledgerline.plans import warehouse as W
+from ledgerline.session import work_root
 from ledgerline.plans import silver as S
 from ledgerline.plans.gold import Gold, build_gold
 from ledgerline.sources.tables import read_bronze, read_table
@@ -265,3 +267,22 @@ def frequent_product_sets(spark, base_dir):
 
 def product_association_rules(spark, base_dir):
     return X.product_association_rules(read_table(spark, base_dir, "crm_sales_details"))
+
+# --- load jobs --------------------------------------------------------------------
+
+
+def load_silver(spark, base_dir, as_of=DEFAULT_AS_OF, root=None):
+    """Rebuild silver from the bronze tables in ``base_dir`` into a warehouse at ``root``."""
+    return W.load_silver(spark, read_bronze(spark, base_dir), root or work_root(spark, "warehouse"), as_of)
+
+
+def publish_gold(spark, base_dir, as_of=DEFAULT_AS_OF, root=None):
+    return W.publish_gold(spark, silver_from(spark, base_dir, as_of), root or work_root(spark, "warehouse"))
+
+
+def report_refresh(spark, base_dir, as_of=DEFAULT_AS_OF, root=None):
+    return W.report_refresh(spark, silver_from(spark, base_dir, as_of), root or work_root(spark, "warehouse"))
+
+
+def quality_check_run(spark, base_dir, as_of=DEFAULT_AS_OF, root=None):
+    return W.quality_check_run(spark, read_bronze(spark, base_dir), root or work_root(spark, "warehouse"), as_of)

@@ -38,3 +38,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return jdir.get()
     value = spark.conf.get("spark.checkpoint.dir", None)
     return value or None
+
+
+def work_root(spark: SparkSession, name: str) -> str:
+    """A folder for a job's tables and stream checkpoints: ``<checkpoint dir>/<name>``.
+
+    The cluster's shared checkpoint folder is used when the session names
+    one.  A local session without one gets a fresh folder of its own, which
+    becomes the session's checkpoint folder; a cluster session without one
+    is an error, since a machine-local folder would not survive the loss of
+    that machine.
+    """
+    base = checkpoint_dir(spark)
+    if base is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for warehouse jobs")
+        import tempfile
+        base = tempfile.mkdtemp(prefix="ledgerline-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = checkpoint_dir(spark) or base
+    return f"{base.rstrip('/')}/{name}"
