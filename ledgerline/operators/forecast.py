@@ -43,36 +43,44 @@ def seasonal_forecast(series: DataFrame, group: str, month: str, y: str, origin:
     """Forecast the ``horizon`` months from ``start`` (a first of month) on,
     learning from the months before it only.
 
-    Model per group: a least-squares linear trend (the mean when there is a
-    single month) plus an additive seasonal term per calendar month, the
-    mean residual of that calendar month (0 where it never occurs).
-    Forecasts are not negative.  Everything runs as windows and
-    aggregations keyed by group, so a NULL group is kept like any other.
+    Model per group: y = level of the calendar month + slope x month index.
+    The slope is fitted jointly with the twelve levels (least squares with
+    the data centred within each calendar month), so a seasonal pattern does
+    not leak into the trend; with no month of the year seen twice it falls
+    back to the plain least-squares slope, and with a single month to 0.  A
+    calendar month never seen takes the overall level.  ``trend`` is the
+    overall line and ``seasonal`` the calendar month's offset from it.
+    Forecasts are not negative.  Everything runs as windows and aggregations
+    keyed by group, so a NULL group is kept like any other.
     """
-    w = Window.partitionBy(group)
     first_x = (start.year - origin.year) * 12 + (start.month - origin.month)
-    pts = (series.where(F.col(y).isNotNull() & (F.col(month) < F.lit(start)))
+    g, gm = Window.partitionBy(group), Window.partitionBy(group, "_moy")
+    x, yy = F.col("_x"), F.col(y)
+    pts = (series.where(yy.isNotNull() & (F.col(month) < F.lit(start)))
            .withColumn("_x", month_index(month, origin))
            .withColumn("_moy", F.month(month))
-           .withColumn("_xbar", F.avg("_x").over(w)).withColumn("_ybar", F.avg(y).over(w)))
-    pts = (pts.withColumn("_sxy", F.sum((F.col("_x") - F.col("_xbar")) * (F.col(y) - F.col("_ybar"))).over(w))
-              .withColumn("_sxx", F.sum((F.col("_x") - F.col("_xbar")) ** 2).over(w)))
-    slope = F.coalesce(F.when(F.col("_sxx") > 0, F.col("_sxy") / F.col("_sxx")), F.lit(0.0))
-    pts = (pts.withColumn("_slope", slope)
+           .withColumn("_xbar", F.avg("_x").over(g)).withColumn("_ybar", F.avg(y).over(g))
+           .withColumn("_xm", F.avg("_x").over(gm)).withColumn("_ym", F.avg(y).over(gm)))
+    per_group_sums = pts.groupBy(group).agg(
+        F.sum((x - F.col("_xm")) * (yy - F.col("_ym"))).alias("_wxy"),
+        F.sum((x - F.col("_xm")) ** 2).alias("_wxx"),
+        F.sum((x - F.col("_xbar")) * (yy - F.col("_ybar"))).alias("_sxy"),
+        F.sum((x - F.col("_xbar")) ** 2).alias("_sxx"),
+        F.first("_xbar").alias("_xbar"), F.first("_ybar").alias("_ybar"),
+        # at most twelve (month of year, mean x, mean y) entries per group
+        F.collect_set(F.struct("_moy", "_xm", "_ym")).alias("_months"))
+    slope = F.coalesce(F.when(F.col("_wxx") > 0, F.col("_wxy") / F.col("_wxx")),
+                       F.when(F.col("_sxx") > 0, F.col("_sxy") / F.col("_sxx")), F.lit(0.0))
+    fitted = (per_group_sums.withColumn("_slope", slope)
               .withColumn("_icpt", F.col("_ybar") - F.col("_slope") * F.col("_xbar"))
-              .withColumn("_r", F.col(y) - (F.col("_icpt") + F.col("_slope") * F.col("_x"))))
-    per_moy = pts.groupBy(group, "_moy").agg(
-        F.avg("_r").alias("_season"), F.first("_slope").alias("_slope"),
-        F.first("_icpt").alias("_icpt"))
-    # At most twelve seasonal terms per group.
-    per_group = per_moy.groupBy(group).agg(
-        F.map_from_entries(F.collect_list(F.struct("_moy", "_season"))).alias("_seasons"),
-        F.first("_slope").alias("_slope"), F.first("_icpt").alias("_icpt"))
-    ahead = (per_group.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+              .withColumn("_levels", F.map_from_entries(F.transform(
+                  "_months", lambda m: F.struct(m["_moy"], m["_ym"] - F.col("_slope") * m["_xm"])))))
+    ahead = (fitted.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
              .withColumn("_x", F.lit(first_x - 1) + F.col("horizon"))
              .withColumn("forecast_month", F.add_months(F.lit(origin), F.col("_x").cast("int"))))
     trend = F.col("_icpt") + F.col("_slope") * F.col("_x")
-    seasonal = F.coalesce(F.element_at(F.col("_seasons"), F.month("forecast_month")), F.lit(0.0))
+    level = F.element_at(F.col("_levels"), F.month("forecast_month"))
+    seasonal = F.coalesce(level - F.col("_icpt"), F.lit(0.0))
     return ahead.select(group, "forecast_month", "horizon",
                         F.greatest(trend + seasonal, F.lit(0.0)).alias("forecast_sales"),
                         trend.alias("trend"), seasonal.alias("seasonal"))

@@ -1,0 +1,47 @@
+"""Every query with reference SQL, compared with DuckDB as a multiset of rows.
+
+Runs on the smallest scale and on the copy of the tables with NULLs,
+repeated rows and repeated keys.  Surrogate keys are compared through the
+rows they stand for, since their numbers only hold within one build.
+"""
+
+import pytest
+
+from ledgerline import catalog
+from ledgerline.plans import analytics as A
+from ledgerline.plans import exploration as X
+from ledgerline.plans import gold as G
+from ledgerline.plans import quality as Q
+from ledgerline.plans import reports as R
+from ledgerline.plans import silver as S
+from tests.conftest import duck
+from tests.helpers import duck_bag, spark_bag
+
+CASES = {
+    "silver_customers": S.SILVER_CUSTOMERS_SQL, "silver_products": S.SILVER_PRODUCTS_SQL,
+    "silver_sales": S.SILVER_SALES_SQL, "silver_demographics": S.SILVER_DEMOGRAPHICS_SQL,
+    "silver_locations": S.SILVER_LOCATIONS_SQL, "silver_categories": S.SILVER_CATEGORIES_SQL,
+    "dim_customers": G.DIM_CUSTOMERS_SQL, "dim_products": G.DIM_PRODUCTS_SQL,
+    "fact_sales": G.FACT_SALES_SQL,
+    **R.REPORT_SQL,
+    **{name: getattr(Q, f"{name.upper()}_SQL") for name in [
+        "check_customer_keys", "check_product_ids", "check_customer_padding", "check_product_padding",
+        "check_category_padding", "profile_code_values", "check_product_cost", "check_product_dates",
+        "check_zero_dates", "profile_next_start", "profile_gender_mapping", "check_int_dates",
+        "check_ship_after_order", "check_birthdates", "check_measures", "check_erp_duplicate_ids",
+        "check_orphan_sales", "check_unmatched_customers"]},
+    **{name: getattr(A, f"{name.upper()}_SQL") for name in [
+        "customer_report", "product_report", "order_summary", "order_value_by_month",
+        "cohort_retention", "new_customers_by_month", "rfm_scores", "category_yearly_growth",
+        "shipping_performance", "sales_cube", "fact_sales_as_of"]},
+    "sales_trend_fit": X.SALES_TREND_FIT_SQL,
+}
+KEYS = ("customer_key", "product_key")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_reference_sql(spark, sf_small, sf_odd, name, which):
+    folder = sf_small if which == "small" else sf_odd
+    got, cols = spark_bag(getattr(catalog, name)(spark, folder), drop=KEYS)
+    assert got == duck_bag(duck(folder), CASES[name], cols)
