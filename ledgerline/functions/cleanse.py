@@ -132,6 +132,7 @@ def repaired_quantity(sales: Column | str, qty: Column | str, price: Column | st
 
 
 def has_padding(c: Column | str) -> Column:
-    """True where the value differs from itself trimmed; NULL never counts."""
+    """True where the value differs from itself trimmed; NULL for a NULL value,
+    which a filter drops."""
     x = col_of(c)
-    return F.coalesce(x != F.trim(x), F.lit(False))
+    return x != F.trim(x)

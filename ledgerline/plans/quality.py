@@ -65,7 +65,9 @@ def check_zero_dates(raw_sales: DataFrame, cols: list[str] = SALES_DATE_COLUMNS)
     cond = None
     for c in cols:
         cond = (F.col(c) == 0) if cond is None else cond | (F.col(c) == 0)
-    return raw_sales.where(F.coalesce(cond, F.lit(False))).select("sls_ord_num", *cols)
+    # A NULL date makes its comparison NULL, which the filter drops; written
+    # this way the predicate reaches the Parquet scan.
+    return raw_sales.where(cond).select("sls_ord_num", *cols)
 
 
 def profile_next_start(raw_products: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def check_int_dates(raw_sales: DataFrame, lo: int = DATE_LO, hi: int = DATE_HI,
 
 def check_ship_after_order(silver_sales: DataFrame) -> DataFrame:
     o = F.col("sls_order_dt")
-    cond = F.coalesce(F.col("sls_ship_dt") < o, F.lit(False)) | F.coalesce(F.col("sls_due_dt") < o, F.lit(False))
+    cond = (F.col("sls_ship_dt") < o) | (F.col("sls_due_dt") < o)
     return silver_sales.where(cond).select("sls_ord_num", "sls_prd_key", *SALES_DATE_COLUMNS)
 
 
