@@ -29,7 +29,8 @@ def silver_from(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAU
 
 
 def gold_from(spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Gold:
-    return build_gold(silver_from(spark, base_dir, as_of))
+    bronze = read_bronze(spark, base_dir)
+    return build_gold(S.build_silver(bronze, as_of), bronze)
 
 # --- silver ---------------------------------------------------------------------
 

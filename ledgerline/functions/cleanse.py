@@ -78,9 +78,18 @@ def country_name(c: Column | str) -> Column:
 
 
 def int_to_date(c: Column | str) -> Column:
-    """``yyyymmdd`` integer to date; NULL for 0, NULL, a wrong length or an impossible day."""
-    text = col_of(c).cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    """``yyyymmdd`` integer to date; NULL for 0, NULL, a wrong length or an impossible day.
+
+    Pure integer arithmetic with an exact calendar check, then ``make_date``
+    only for valid parts: much cheaper than parsing text, and it never
+    raises under ANSI mode.
+    """
+    v = col_of(c).cast("long")
+    y, m, d = (v / 10000).cast("int"), ((v / 100) % 100).cast("int"), (v % 100).cast("int")
+    eight_digits = (v >= 10000000) & (v <= 99999999)
+    month_ok = eight_digits & (m >= 1) & (m <= 12)
+    days = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(month_ok, F.when((d >= 1) & (d <= days), F.make_date(y, m, d)))
 
 
 def iso_date_text(c: Column | str) -> Column:

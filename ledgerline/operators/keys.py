@@ -22,12 +22,17 @@ def _range_count(df: DataFrame) -> int:
     return max(1, int(conf))
 
 
-def _cut_points(df: DataFrame, col: str, ranges: int) -> list[float]:
+def _cut_points(df: DataFrame, cols: list[str], ranges: int) -> list[list[float]]:
+    """Approximate quantile cut points of each column, from one aggregate over ``df``.
+
+    The driver receives ``ranges - 1`` numbers per column, whatever the data size.
+    """
     if ranges <= 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    points = df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, probs, 1.0 / (4 * ranges))
-    return sorted(set(points))
+        return [[] for _ in cols]
+    probs = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 4 * ranges).alias(c)
+                   for c in cols]).first()
+    return [sorted(set(row[c] or [])) for c in cols]
 
 
 def _range_of(c: Column, points: list[float], lo: int = 0, hi: int | None = None) -> Column:
@@ -41,49 +46,76 @@ def _range_of(c: Column, points: list[float], lo: int = 0, hi: int | None = None
             .otherwise(_range_of(c, points, mid + 1, hi))
 
 
-def _with_ranges(df: DataFrame, col: str, descending: bool, ranges: int | None) -> DataFrame:
-    points = _cut_points(df, col, ranges or _range_count(df))
+def _range_id(col: str, points: list[float], descending: bool) -> Column:
     rid = _range_of(F.col(col), points)
     if descending:
         rid = F.lit(len(points)) - rid
     # NULLs sort last in either direction.
-    return df.withColumn(_BUCKET, F.when(F.col(col).isNull(), F.lit(len(points) + 1)).otherwise(rid))
-
+    return F.when(F.col(col).isNull(), F.lit(len(points) + 1)).otherwise(rid)
 
-def _offsets(ranged: DataFrame) -> DataFrame:
-    counts = ranged.groupBy(_BUCKET).count()
-    # One row per range: a window over it is small by construction.
-    w = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(_BUCKET,
-                         F.coalesce(F.sum("count").over(w), F.lit(0)).alias(_OFFSET),
-                         F.sum("count").over(Window.partitionBy()).alias(_TOTAL))
 
+def _offsets(ranged: DataFrame, range_cols: list[str]) -> DataFrame:
+    """Per (ordering, range): rows in earlier ranges of that ordering, and the total.
 
-def dense_key(df: DataFrame, order: str, name: str, *, ranges: int | None = None) -> DataFrame:
+    All orderings are counted in one aggregation over stacked range ids;
+    the result has one row per range and ordering.
+    """
+    stacked = ranged.select(F.explode(F.array(*[F.struct(F.lit(i).alias("_spec"), F.col(c).alias(_BUCKET))
+                                                for i, c in enumerate(range_cols)])).alias("_s"))
+    counts = stacked.groupBy("_s._spec", f"_s.{_BUCKET}").count()
+    # One row per range: windows over it are small by construction.
+    before = Window.partitionBy("_spec").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select("_spec", _BUCKET,
+                         F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_OFFSET),
+                         F.sum("count").over(Window.partitionBy("_spec")).alias(_TOTAL))
+
+
+def dense_key(df: DataFrame, order: str, name: str, *, ranges: int | None = None,
+              cut_source: DataFrame | None = None) -> DataFrame:
     """Add ``name`` numbering all rows 1..N without gaps in ascending ``order``.
 
     NULLs come last; rows with equal ``order`` take consecutive numbers in an
-    unspecified order.
+    unspecified order.  ``cut_source`` may be any cheaper DataFrame with an
+    ``order`` column of a similar distribution (say, the raw key column the
+    rows came from); it only balances the ranges, exactness never depends on it.
     """
-    ranged = _with_ranges(df, order, False, ranges)
+    ranges = ranges or _range_count(df)
+    (points,) = _cut_points(cut_source if cut_source is not None else df, [order], ranges)
+    ranged = df.withColumn(_BUCKET, _range_id(order, points, False))
     w = Window.partitionBy(_BUCKET).orderBy(F.col(order).asc_nulls_last())
     numbered = ranged.withColumn("_rn", F.row_number().over(w))
-    out = numbered.join(F.broadcast(_offsets(ranged)), _BUCKET)
-    return out.withColumn(name, (F.col(_OFFSET) + F.col("_rn")).cast("long")) \
-              .select(name, *df.columns)
+    offsets = _offsets(ranged, [_BUCKET]).drop("_spec", _TOTAL)
+    out = numbered.join(F.broadcast(offsets), _BUCKET)
+    return out.withColumn(name, (F.col(_OFFSET) + F.col("_rn")).cast("long")).select(name, *df.columns)
+
 
+def count_beyond(df: DataFrame, specs: list[tuple[str, str, bool]], *, total: str | None = None,
+                 ranges: int | None = None) -> DataFrame:
+    """For each ``(column, name, descending)`` add ``name``: how many rows have a
+    strictly smaller value in ``column`` (strictly larger when descending).
+    Optionally add the row count as ``total``.  Rows with a NULL value count
+    after all others.
 
-def count_beyond(df: DataFrame, order: str, name: str, *, descending: bool = False,
-                 total: str | None = None, ranges: int | None = None) -> DataFrame:
-    """Add ``name``: how many rows have a strictly smaller ``order`` value
-    (strictly larger with ``descending``).  Optionally add the row count as
-    ``total``.  Rows with a NULL ``order`` count after all others.
+    One quantile pass serves every column, and one aggregation counts the
+    rows per range of every column; each column then needs one window
+    partitioned by its own ranges.
     """
-    ranged = _with_ranges(df, order, descending, ranges)
-    ocol = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
-    w = Window.partitionBy(_BUCKET).orderBy(ocol)
-    ranked = ranged.withColumn("_rk", F.rank().over(w))
-    out = ranked.join(F.broadcast(_offsets(ranged)), _BUCKET)
-    out = out.withColumn(name, (F.col(_OFFSET) + F.col("_rk") - 1).cast("long"))
-    cols = [name] + ([F.col(_TOTAL).alias(total)] if total else [])
-    return out.select(*df.columns, *cols)
+    ranges = ranges or _range_count(df)
+    cols = [c for c, _, _ in specs]
+    points = _cut_points(df, cols, ranges)
+    range_cols = [f"_rid{i}" for i in range(len(specs))]
+    ranged = df
+    for (c, _, desc), pts, rc in zip(specs, points, range_cols):
+        ranged = ranged.withColumn(rc, _range_id(c, pts, desc))
+    offsets = F.broadcast(_offsets(ranged, range_cols))
+    out = ranged
+    for i, ((c, name, desc), rc) in enumerate(zip(specs, range_cols)):
+        o = F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last()
+        out = out.withColumn("_rk", F.rank().over(Window.partitionBy(rc).orderBy(o)))
+        off = offsets.where(F.col("_spec") == i).select(F.col(_BUCKET).alias(rc), F.col(_OFFSET).alias("_off"),
+                                                         F.col(_TOTAL).alias("_tot"))
+        out = out.join(off, rc).withColumn(name, (F.col("_off") + F.col("_rk") - 1).cast("long"))
+        if total and i == 0:
+            out = out.withColumn(total, F.col("_tot"))
+        out = out.drop("_rk", "_off", "_tot")
+    return out.drop(*range_cols)

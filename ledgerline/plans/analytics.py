@@ -144,9 +144,8 @@ def rfm_scores(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF, levels: int = 5
     computed per value range, never in a single task.
     """
     t = rfm_table(gold, as_of)
-    t = count_beyond(t, "frequency", "_f_below", total="_n")
-    t = count_beyond(t, "monetary", "_m_below")
-    t = count_beyond(t, "recency_days", "_r_above", descending=True)
+    t = count_beyond(t, [("frequency", "_f_below", False), ("monetary", "_m_below", False),
+                         ("recency_days", "_r_above", True)], total="_n")
 
     def score(c):
         return (F.lit(1) + F.floor(F.lit(levels) * F.col(c) / F.col("_n"))).cast("int")

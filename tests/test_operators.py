@@ -35,7 +35,8 @@ def test_count_beyond_matches_brute_force(spark):
     df = spark.createDataFrame([(n, v) for n, v in enumerate(vals)], "n long, v double").repartition(4)
     non_null = [v for v in vals if v is not None]
     for desc in (False, True):
-        got = {r.n: (r.c, r.t) for r in count_beyond(df, "v", "c", descending=desc, total="t", ranges=7).collect()}
+        got = {r.n: (r.c, r.t) for r in count_beyond(df, [("v", "c", desc), ("n", "c2", not desc)],
+                                                      total="t", ranges=7).collect()}
         for n, v in enumerate(vals):
             if v is None:
                 continue
