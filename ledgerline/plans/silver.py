@@ -9,7 +9,6 @@ projections that fuse into the scan.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from ledgerline.functions import cleanse as C
 from ledgerline.functions.calendar import DEFAULT_AS_OF, as_date
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.versions import validity_end
-from ledgerline.sources.tables import Bronze
+from ledgerline.sources.tables import Bronze, LazyTables, _table
 
 
 def silver_customers(customers: DataFrame) -> DataFrame:
@@ -109,37 +108,27 @@ def silver_categories(categories: DataFrame, as_of: dt.date | str = DEFAULT_AS_O
                              F.lit(as_date(as_of)).alias("dwh_create_date"))
 
 
-@dataclass(frozen=True)
-class Silver:
-    """The six silver tables of one load."""
+class Silver(LazyTables):
+    """The six silver tables of one load, in source order, each built on first use."""
 
-    customers: DataFrame
-    products: DataFrame
-    sales: DataFrame
-    categories: DataFrame
-    demographics: DataFrame
-    locations: DataFrame
-
-    def by_name(self) -> dict[str, DataFrame]:
-        return {"crm_cust_info": self.customers, "crm_prd_info": self.products,
-                "crm_sales_details": self.sales, "erp_px_cat_g1v2": self.categories,
-                "erp_cust_az12": self.demographics, "erp_loc_a101": self.locations}
-
-    @staticmethod
-    def from_mapping(tables: dict[str, DataFrame]) -> "Silver":
-        return Silver(tables["crm_cust_info"], tables["crm_prd_info"], tables["crm_sales_details"],
-                      tables["erp_px_cat_g1v2"], tables["erp_cust_az12"], tables["erp_loc_a101"])
+    NAMES = ("customers", "products", "sales", "categories", "demographics", "locations")
+    customers = _table("customers")
+    products = _table("products")
+    sales = _table("sales")
+    categories = _table("categories")
+    demographics = _table("demographics")
+    locations = _table("locations")
 
 
 def build_silver(bronze: Bronze, as_of: dt.date | str = DEFAULT_AS_OF) -> Silver:
     """All six silver tables from one bronze load."""
     return Silver(
-        customers=silver_customers(bronze.customers),
-        products=silver_products(bronze.products, as_of),
-        sales=silver_sales(bronze.sales, as_of),
-        categories=silver_categories(bronze.categories, as_of),
-        demographics=silver_demographics(bronze.demographics, as_of),
-        locations=silver_locations(bronze.locations, as_of),
+        lambda: silver_customers(bronze.customers),
+        lambda: silver_products(bronze.products, as_of),
+        lambda: silver_sales(bronze.sales, as_of),
+        lambda: silver_categories(bronze.categories, as_of),
+        lambda: silver_demographics(bronze.demographics, as_of),
+        lambda: silver_locations(bronze.locations, as_of),
     )
 
 

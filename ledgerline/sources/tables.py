@@ -8,8 +8,6 @@ layouts, which matters for positional CSV loads.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,24 +42,45 @@ BRONZE_TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details",
                  "erp_px_cat_g1v2", "erp_cust_az12", "erp_loc_a101"]
 
 
-@dataclass(frozen=True)
-class Bronze:
-    """The six raw tables of one load."""
+class LazyTables:
+    """A fixed set of named tables, each given as a DataFrame or as a function
+    building one; a table is built on first use only."""
+
+    NAMES: tuple[str, ...] = ()
 
-    customers: DataFrame      # crm_cust_info
-    products: DataFrame       # crm_prd_info
-    sales: DataFrame          # crm_sales_details
-    categories: DataFrame     # erp_px_cat_g1v2
-    demographics: DataFrame   # erp_cust_az12
-    locations: DataFrame      # erp_loc_a101
+    def __init__(self, *tables):
+        if len(tables) != len(self.NAMES):
+            raise TypeError(f"expected {len(self.NAMES)} tables, got {len(tables)}")
+        self._tables = dict(zip(self.NAMES, tables))
+
+    def get(self, name: str) -> DataFrame:
+        t = self._tables[name]
+        if callable(t) and not isinstance(t, DataFrame):
+            t = self._tables[name] = t()
+        return t
 
     def by_name(self) -> dict[str, DataFrame]:
-        return dict(zip(BRONZE_TABLES, (self.customers, self.products, self.sales,
-                                        self.categories, self.demographics, self.locations)))
+        return {source: self.get(attr) for source, attr in zip(BRONZE_TABLES, self.NAMES)}
+
+    @classmethod
+    def from_mapping(cls, tables: dict):
+        return cls(*(tables[name] for name in BRONZE_TABLES))
+
+
+def _table(attr: str):
+    return property(lambda self: self.get(attr))
+
+
+class Bronze(LazyTables):
+    """The six raw tables of one load, in source order."""
 
-    @staticmethod
-    def from_mapping(tables: dict[str, DataFrame]) -> "Bronze":
-        return Bronze(*(tables[name] for name in BRONZE_TABLES))
+    NAMES = ("customers", "products", "sales", "categories", "demographics", "locations")
+    customers = _table("customers")          # crm_cust_info
+    products = _table("products")            # crm_prd_info
+    sales = _table("sales")                  # crm_sales_details
+    categories = _table("categories")        # erp_px_cat_g1v2
+    demographics = _table("demographics")    # erp_cust_az12
+    locations = _table("locations")          # erp_loc_a101
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -74,5 +93,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, base_dir: str) -> Bronze:
-    """Read all six bronze tables from one folder."""
-    return Bronze.from_mapping({name: read_table(spark, base_dir, name) for name in BRONZE_TABLES})
+    """The six bronze tables of one folder, each read on first use."""
+    return Bronze.from_mapping({name: (lambda n=name: read_table(spark, base_dir, n)) for name in BRONZE_TABLES})
