@@ -55,6 +55,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Empty appends create both logs, so first reads find typed, empty tables.
+        for folder, schema in (("_audit", AUDIT_SCHEMA), ("_commits", COMMIT_SCHEMA)):
+            spark.createDataFrame([], schema).write.mode("append").parquet(f"{self.root}/{folder}")
 
     # --- paths and logs -----------------------------------------------------
     @staticmethod
@@ -68,12 +71,7 @@ class Warehouse:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
 
     def _log(self, folder: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
 
     def audit(self) -> DataFrame:
         return self._log("_audit", AUDIT_SCHEMA)

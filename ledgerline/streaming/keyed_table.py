@@ -34,21 +34,22 @@ def bucket_of(key: str, buckets: int):
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, buckets: int = 64):
         self.spark, self.root, self.key, self.schema, self.buckets = spark, root.rstrip("/"), key, schema, buckets
+        # An empty append creates the manifest folder, so first reads find a (typed, empty) table.
+        spark.createDataFrame([], _MANIFEST_SCHEMA).write.mode("append").parquet(f"{self.root}/_manifest")
 
     def manifest(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest")
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], _MANIFEST_SCHEMA)
-            raise
-
-    def _versions(self, before: int | None = None) -> dict[int, int]:
-        """Newest committed version per bucket (at most ``buckets`` rows)."""
-        m = self.manifest()
-        if before is not None:
-            m = m.where(F.col("version") < before)
-        return {r["bucket"]: r["v"] for r in m.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest")
+
+    def _versions(self, batch_id: int | None = None) -> tuple[dict[int, int], bool]:
+        """Newest committed version per bucket (before ``batch_id`` if given), and
+        whether ``batch_id`` itself is committed.  At most ``buckets`` rows reach the driver."""
+        v = F.col("version")
+        older = v < batch_id if batch_id is not None else F.lit(True)
+        this = v == batch_id if batch_id is not None else F.lit(False)
+        rows = (self.manifest().groupBy("bucket")
+                .agg(F.max(F.when(older, v)).alias("base"), F.max(this.cast("int")).alias("done")).collect())
+        return ({r["bucket"]: r["base"] for r in rows if r["base"] is not None},
+                any(r["done"] for r in rows))
 
     def _read_versions(self, versions: dict[int, int]) -> DataFrame:
         if not versions:
@@ -58,27 +59,25 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self._read_versions(self._versions())
+        return self._read_versions(self._versions()[0])
 
     def merge(self, batch: DataFrame, batch_id: int,
               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Merge ``batch`` into the buckets it touches with ``combine(current, batch)``."""
-        if self.manifest().where(F.col("version") == batch_id).limit(1).count():
-            return  # already committed before a restart
-        keyed = batch.withColumn("_bucket", bucket_of(self.key, self.buckets))
+        """Merge ``batch`` into the buckets it touches with ``combine(current, batch)``.
+
+        ``combine`` must keep at least one row for every key of ``batch``, so
+        every touched bucket gets a non-empty new version.
+        """
+        versions, done = self._versions(batch_id)
+        if done:
+            return  # committed before a restart
         # The touched bucket ids: at most ``buckets`` values.
-        touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
+        touched = sorted(r[0] for r in batch.select(bucket_of(self.key, self.buckets)).distinct().collect())
         if not touched:
             return
-        base = {b: v for b, v in self._versions(before=batch_id).items() if b in touched}
-        current = self._read_versions(base)
+        current = self._read_versions({b: v for b, v in versions.items() if b in touched})
         merged = combine(current, batch.select(*self.schema.fieldNames()))
-        out = merged.select(*self.schema.fieldNames(), bucket_of(self.key, self.buckets).alias("bucket"))
-        out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/version={batch_id}")
-        written = {int(r[0]) for r in out.select("bucket").distinct().collect()}
-        # A touched bucket that ends up empty still gets a committed (empty) version.
-        for b in set(touched) - written:
-            self.spark.createDataFrame([], self.schema).write.mode("overwrite") \
-                .parquet(f"{self.root}/data/version={batch_id}/bucket={b}")
+        (merged.select(*self.schema.fieldNames(), bucket_of(self.key, self.buckets).alias("bucket"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/version={batch_id}"))
         self.spark.createDataFrame([(b, batch_id) for b in touched], _MANIFEST_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
