@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
+from ledgerline.operators.skew import hot_keys
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
 from ledgerline.plans.gold import Gold, dim_customers, dim_products, fact_sales
@@ -157,7 +158,8 @@ def write_gold(wh: Warehouse, run_id: str, silver: Silver) -> list[tuple]:
                                      dim_products(silver.products, silver.categories)))]
     cust = wh.read("gold", "dim_customers", run_id)
     prod = wh.read("gold", "dim_products", run_id)
-    out.append(("fact_sales", wh.write(run_id, "gold", "fact_sales", fact_sales(silver.sales, cust, prod))))
+    hot = hot_keys(silver.sales, "sls_cust_id")
+    out.append(("fact_sales", wh.write(run_id, "gold", "fact_sales", fact_sales(silver.sales, cust, prod, hot))))
     return out
 
 # --- jobs -------------------------------------------------------------------------

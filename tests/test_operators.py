@@ -125,3 +125,23 @@ def test_seasonal_forecast_recovers_trend_and_season(spark):
     for h, r in enumerate(got):
         i = 48 + h
         assert abs(r.forecast_sales - (200.0 + 2.0 * i + season[i % 12])) < 1e-6
+
+
+def test_salted_join_equals_plain_join(spark):
+    from ledgerline.operators.skew import hot_keys, left_join_salted, salt_counts
+    rnd = random.Random(13)
+    # One key holds a third of the left rows; NULL keys, repeated rows and keys missing on the right occur.
+    left = [(i % 5000, rnd.choice([7] * 52 + list(range(100)) + [None, 999])) for i in range(6000)]
+    right = [(k, f"r{k}") for k in range(100)] + [(7, "r7bis"), (None, "rnull")]
+    L = spark.createDataFrame(left, "i long, k long")
+    R_ = spark.createDataFrame(right, "rk long, v string")
+    hot = hot_keys(L, "k", min_share=0.05, fraction=0.2)
+    assert 7 in hot and len(hot) <= 20
+    salts = salt_counts(hot, 16)
+    assert salts[7] >= 5
+    ls, rs, cond = left_join_salted(L, R_, "k", "rk", salts)
+    salted = ls.join(rs, cond, "left").select("i", "k", "v")
+    plain = L.join(R_, L.k == R_.rk, "left").select("i", "k", "v")
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    per_salt = ls.where(F.col("k") == 7).groupBy("_lsalt").count().collect()
+    assert len(per_salt) == salts[7]
