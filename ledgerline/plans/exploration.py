@@ -126,3 +126,32 @@ SELECT category, count(*) AS months,
        CASE WHEN count(*) >= 2 THEN regr_intercept(y, 12 * (year(month) - 2015) + month(month) - 1) END AS intercept
 FROM m WHERE y IS NOT NULL GROUP BY category
 """
+
+_BASKETS = """
+WITH baskets AS (
+  SELECT sls_ord_num AS o, list_sort(list(DISTINCT sls_prd_key) FILTER (WHERE sls_prd_key IS NOT NULL)) AS items
+  FROM crm_sales_details WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num),
+n AS (SELECT count(*) AS n FROM baskets),
+items AS (SELECT o, unnest(items) AS i FROM baskets)
+"""
+
+FREQUENT_PRODUCT_SETS_SQL = _BASKETS + """
+SELECT items, order_count FROM (
+  SELECT [a.i] AS items, count(*) AS order_count FROM items a GROUP BY a.i
+  UNION ALL
+  SELECT [a.i, b.i], count(*) FROM items a JOIN items b ON a.o = b.o AND a.i < b.i GROUP BY a.i, b.i
+  UNION ALL
+  SELECT [a.i, b.i, c.i], count(*) FROM items a JOIN items b ON a.o = b.o AND a.i < b.i
+  JOIN items c ON b.o = c.o AND b.i < c.i GROUP BY a.i, b.i, c.i)
+WHERE order_count >= 0.001 * (SELECT n FROM n)
+"""
+
+PRODUCT_ASSOCIATION_RULES_SQL = _BASKETS + """
+, single AS (SELECT i, count(*) AS c FROM items GROUP BY i),
+pairs AS (SELECT a.i AS x, b.i AS y, count(*) AS c FROM items a JOIN items b ON a.o = b.o AND a.i <> b.i
+          GROUP BY 1, 2)
+SELECT p.x AS antecedent, p.y AS consequent, p.c / n.n AS support, p.c / sx.c AS confidence,
+       (p.c / sx.c) / (sy.c / n.n) AS lift
+FROM pairs p CROSS JOIN n JOIN single sx ON sx.i = p.x JOIN single sy ON sy.i = p.y
+WHERE p.c >= 0.0002 * n.n AND p.c / sx.c >= 0.05
+"""

@@ -32,8 +32,8 @@ from ledgerline.functions.calendar import DEFAULT_AS_OF
 from ledgerline.operators.skew import hot_keys
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
-from ledgerline.plans.gold import Gold, dim_customers, dim_products, fact_sales
-from ledgerline.plans.silver import Silver, build_silver
+from ledgerline.plans.gold import GOLD_CTES, Gold, dim_customers, dim_products, fact_sales
+from ledgerline.plans.silver import SILVER_CTES, Silver, build_silver
 from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed
 from ledgerline.sources.tables import BRONZE_TABLES, Bronze
 
@@ -292,3 +292,46 @@ def ingest_sales_quarantine(spark: SparkSession, csv_path: str, root: str) -> Da
     wh.write(run_id, "bronze", "crm_sales_details", parsed.where(F.col("reason").isNull()).select(*cols))
     wh.commit(run_id, ["quarantine", "bronze_sales"])
     return wh.read("quarantine", "crm_sales_details", run_id).select("line_number", "raw_line")
+
+
+# Reference SQL (DuckDB) for what the jobs report, over the bronze tables.
+
+def _counts_sql(label: str, tables: list[tuple[str, str]], ctes: str = "") -> str:
+    body = "\nUNION ALL ".join(f"SELECT '{name}' AS {label}, count(*) AS row_count FROM {src}"
+                               for name, src in tables)
+    return ctes + body
+
+
+LOAD_SILVER_SQL = _counts_sql("table_name", [
+    ("crm_cust_info", "silver_customers"), ("crm_prd_info", "silver_products"),
+    ("crm_sales_details", "silver_sales"), ("erp_px_cat_g1v2", "silver_categories"),
+    ("erp_cust_az12", "silver_demographics"), ("erp_loc_a101", "silver_locations")], f"WITH {SILVER_CTES}\n")
+
+PUBLISH_GOLD_SQL = _counts_sql("table_name", [(t, t) for t in GOLD_TABLES], GOLD_CTES)
+
+def _subquery(sql: str) -> str:
+    """A report's SQL without the shared gold CTEs; its own CTEs become a nested WITH."""
+    body = sql.replace(GOLD_CTES, "").strip()
+    return "WITH " + body[1:] if body.startswith(",") else body
+
+
+REPORT_REFRESH_SQL = GOLD_CTES + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({_subquery(sql)})) AS row_count"
+    for name, sql in R.REPORT_SQL.items())
+
+_CHECKS = ["check_customer_keys", "check_product_ids", "check_customer_padding", "check_product_padding",
+           "check_category_padding", "check_product_cost", "check_product_dates", "check_zero_dates",
+           "check_int_dates", "check_ship_after_order", "check_birthdates", "check_measures",
+           "check_erp_duplicate_ids", "check_orphan_sales"]
+
+
+def _body(sql: str) -> str:
+    for prefix in (GOLD_CTES, f"WITH {SILVER_CTES}\n"):
+        if sql.startswith(prefix):
+            return sql[len(prefix):]
+    return sql
+
+
+QUALITY_CHECK_RUN_SQL = GOLD_CTES + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({_body(getattr(Q, name.upper() + '_SQL'))})) AS violations"
+    for name in _CHECKS)

@@ -14,6 +14,7 @@ from ledgerline.plans import gold as G
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
 from ledgerline.plans import silver as S
+from ledgerline.plans import warehouse as W
 from tests.conftest import duck
 from tests.helpers import duck_bag, spark_bag
 
@@ -35,6 +36,10 @@ CASES = {
         "cohort_retention", "new_customers_by_month", "rfm_scores", "category_yearly_growth",
         "shipping_performance", "sales_cube", "fact_sales_as_of"]},
     "sales_trend_fit": X.SALES_TREND_FIT_SQL,
+    "frequent_product_sets": X.FREQUENT_PRODUCT_SETS_SQL,
+    "product_association_rules": X.PRODUCT_ASSOCIATION_RULES_SQL,
+    "load_silver": W.LOAD_SILVER_SQL, "publish_gold": W.PUBLISH_GOLD_SQL,
+    "report_refresh": W.REPORT_REFRESH_SQL, "quality_check_run": W.QUALITY_CHECK_RUN_SQL,
 }
 KEYS = ("customer_key", "product_key")
 
