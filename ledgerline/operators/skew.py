@@ -18,20 +18,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, fraction: float = 0.01,
-             seed: int = 29) -> dict:
-    """Keys estimated to hold at least ``min_share`` of the non-NULL rows, with their share.
+def hot_keys(df: DataFrame, keys: list[str], min_share: float = 0.01, fraction: float = 0.01,
+             seed: int = 29) -> dict[str, dict]:
+    """Per key column: the values estimated to hold at least ``min_share`` of
+    the rows with a non-NULL value there, with their share.
 
-    At most ``1 / min_share`` keys can qualify, so the result is bounded by
-    the parameter, not by the data.
+    One seeded sample serves every column.  At most ``1 / min_share`` values
+    per column can qualify, so the result is bounded by the parameter, not
+    by the data.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed)
-    n = sample.count()
-    if n == 0:
-        return {}
-    rows = (sample.groupBy(key).count().where(F.col("count") >= F.lit(min_share * n))
-            .orderBy(F.desc("count")).limit(int(1 / min_share)).collect())
-    return {r[0]: r[1] / n for r in rows}
+    sample = df.select(*keys).sample(False, fraction, seed)
+    totals = sample.agg(*[F.count(k).alias(k) for k in keys]).first()
+    out = {}
+    for k in keys:
+        n = totals[k] or 0
+        rows = [] if n == 0 else (sample.where(F.col(k).isNotNull()).groupBy(k).count()
+                                  .where(F.col("count") >= F.lit(min_share * n))
+                                  .orderBy(F.desc("count")).limit(int(1 / min_share)).collect())
+        out[k] = {r[0]: r[1] / n for r in rows}
+    return out
 
 
 def salt_counts(hot: dict, partitions: int) -> dict:

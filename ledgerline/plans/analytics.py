@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.calendar import (DEFAULT_AS_OF, as_date, month_start,
                                            months_between_calendar)
 from ledgerline.operators.keys import count_beyond
+from ledgerline.operators.skew import hot_keys, left_join_salted, salt_counts
 from ledgerline.plans.gold import GOLD_CTES, Gold
 from ledgerline.plans.reports import cost_band, full_name, spending_segment
 from ledgerline.plans.silver import SILVER_CTES
@@ -197,18 +198,19 @@ def fact_sales_as_of(silver_sales: DataFrame, silver_products: DataFrame) -> Dat
 
     An equi-join on the product number with the validity range as a join
     condition: Spark co-partitions on the key and tests the range per pair,
-    and a product has only a handful of versions.
+    and a product has only a handful of versions.  Product numbers holding a
+    large share of the lines are salted so they spread over many tasks.
     """
-    s = silver_sales.alias("s")
-    p = silver_products.select("prd_key", "prd_id", "prd_nm", "prd_cost", "prd_start_date",
-                               "prd_end_date").alias("p")
-    d = F.col("s.sls_order_dt")
-    cond = ((F.col("s.sls_prd_key") == F.col("p.prd_key")) & (F.col("p.prd_start_date") <= d)
-            & (F.col("p.prd_end_date").isNull() | (F.col("p.prd_end_date") >= d)))
-    return s.join(p, cond, "left").select(
-        F.col("s.sls_ord_num").alias("order_number"), F.col("s.sls_prd_key").alias("product_number"),
-        F.col("s.sls_cust_id").alias("customer_id"), F.col("s.sls_order_dt").alias("order_date"),
-        F.col("s.sls_sales").alias("sales_amount"), "p.prd_id", "p.prd_nm", "p.prd_cost")
+    v = silver_products.select("prd_key", "prd_id", "prd_nm", "prd_cost", "prd_start_date", "prd_end_date")
+    partitions = int(silver_sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = salt_counts(hot_keys(silver_sales, ["sls_prd_key"])["sls_prd_key"], partitions)
+    left, right, cond = left_join_salted(silver_sales, v, "sls_prd_key", "prd_key", salts)
+    d = F.col("sls_order_dt")
+    cond = cond & (F.col("prd_start_date") <= d) & (F.col("prd_end_date").isNull() | (F.col("prd_end_date") >= d))
+    return left.join(right, cond, "left").select(
+        F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_sales").alias("sales_amount"), "prd_id", "prd_nm", "prd_cost")
 
 
 # Reference SQL (DuckDB) over the bronze tables.

@@ -32,7 +32,8 @@ from ledgerline.functions.calendar import DEFAULT_AS_OF
 from ledgerline.operators.skew import hot_keys
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
-from ledgerline.plans.gold import GOLD_CTES, Gold, dim_customers, dim_products, fact_sales
+from ledgerline.plans.gold import (GOLD_CTES, SALES_JOIN_KEYS, Gold, dim_customers, dim_products,
+                                   fact_sales)
 from ledgerline.plans.silver import SILVER_CTES, Silver, build_silver
 from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed
 from ledgerline.sources.tables import BRONZE_TABLES, Bronze
@@ -158,7 +159,7 @@ def write_gold(wh: Warehouse, run_id: str, silver: Silver) -> list[tuple]:
                                      dim_products(silver.products, silver.categories)))]
     cust = wh.read("gold", "dim_customers", run_id)
     prod = wh.read("gold", "dim_products", run_id)
-    hot = hot_keys(silver.sales, "sls_cust_id")
+    hot = hot_keys(silver.sales, SALES_JOIN_KEYS)
     out.append(("fact_sales", wh.write(run_id, "gold", "fact_sales", fact_sales(silver.sales, cust, prod, hot))))
     return out
 

@@ -135,7 +135,7 @@ def test_salted_join_equals_plain_join(spark):
     right = [(k, f"r{k}") for k in range(100)] + [(7, "r7bis"), (None, "rnull")]
     L = spark.createDataFrame(left, "i long, k long")
     R_ = spark.createDataFrame(right, "rk long, v string")
-    hot = hot_keys(L, "k", min_share=0.05, fraction=0.2)
+    hot = hot_keys(L, ["k"], min_share=0.05, fraction=0.2)["k"]
     assert 7 in hot and len(hot) <= 20
     salts = salt_counts(hot, 16)
     assert salts[7] >= 5
