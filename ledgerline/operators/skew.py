@@ -23,19 +23,30 @@ def hot_keys(df: DataFrame, keys: list[str], min_share: float = 0.01, fraction:
     """Per key column: the values estimated to hold at least ``min_share`` of
     the rows with a non-NULL value there, with their share.
 
-    One seeded sample serves every column.  At most ``1 / min_share`` values
-    per column can qualify, so the result is bounded by the parameter, not
-    by the data.
+    One seeded sample serves every column: a count of it, then one
+    aggregation over the key columns stacked as (column, value) pairs.  At
+    most ``1 / min_share`` values per column can qualify, so what reaches
+    the driver is bounded by the parameter, not by the data.
     """
     sample = df.select(*keys).sample(False, fraction, seed)
     totals = sample.agg(*[F.count(k).alias(k) for k in keys]).first()
-    out = {}
-    for k in keys:
-        n = totals[k] or 0
-        rows = [] if n == 0 else (sample.where(F.col(k).isNotNull()).groupBy(k).count()
-                                  .where(F.col("count") >= F.lit(min_share * n))
-                                  .orderBy(F.desc("count")).limit(int(1 / min_share)).collect())
-        out[k] = {r[0]: r[1] / n for r in rows}
+    out: dict[str, dict] = {k: {} for k in keys}
+    live = [k for k in keys if totals[k]]
+    if not live:
+        return out
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(k).cast("string").alias("v"),
+                                         F.col(k).isNull().alias("z")) for i, k in enumerate(live)]))
+    counts = (sample.select(pairs.alias("p")).where(~F.col("p.z"))
+              .groupBy("p.c", "p.v").count())
+    threshold = F.element_at(F.array(*[F.lit(min_share * totals[k]) for k in live]), F.col("c") + 1)
+    for r in counts.where(F.col("count") >= threshold).collect():
+        k = live[r["c"]]
+        out[k][r["v"]] = r["count"] / totals[k]
+    # Values were compared as text; give them back their column's type.
+    types = dict(df.select(*keys).dtypes)
+    for k in live:
+        if types[k] in ("bigint", "int", "smallint", "tinyint"):
+            out[k] = {int(v): share for v, share in out[k].items()}
     return out
 
 
