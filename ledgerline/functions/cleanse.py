@@ -44,6 +44,8 @@ CRM_GENDER = {"Male": "M", "Female": "F"}
 PRODUCT_LINE = {"Mountain": "M", "Road": "R", "Other Sales": "S", "Touring": "T"}
 ERP_GENDER = {"Male": ["M", "MALE"], "Female": ["F", "FEMALE"]}
 UNKNOWN = "Unknown"
+# How the source system spelled an unrecognized ERP gender.
+ERP_UNKNOWN_LITERAL = "Uknown"
 
 
 def marital_status(c: Column | str) -> Column:

@@ -58,37 +58,58 @@ def silver_products(products: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -
     )
 
 
-def silver_sales_columns(as_of: dt.date | str = DEFAULT_AS_OF) -> list:
-    """The cleaning projection of a sales line, reusable by batch and streaming jobs."""
+def silver_sales_columns(as_of: dt.date | str = DEFAULT_AS_OF, literal: bool = False) -> list:
+    """The cleaning projection of a sales line, reusable by batch and streaming jobs.
+
+    With ``literal`` the source system's stored values are reproduced: its
+    load bound the repaired price to the quantity column (rounded half to
+    even) and the unrounded repaired quantity to the price column.
+    """
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
+    if literal:
+        derived_qty = F.when(F.col(q).isNull() | (F.col(q) <= 0), F.try_divide(F.col(s), F.col(p))) \
+                       .otherwise(F.col(q).cast("double"))
+        measures = [C.repaired_sales(s, q, p).alias("sls_sales"),
+                    F.bround(C.repaired_price(s, q, p), 0).cast("int").alias("sls_quantity"),
+                    derived_qty.alias("sls_price")]
+    else:
+        measures = [C.repaired_sales(s, q, p).alias("sls_sales"),
+                    C.repaired_quantity(s, q, p).alias("sls_quantity"),
+                    C.repaired_price(s, q, p).alias("sls_price")]
     return [
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         C.int_to_date("sls_order_dt").alias("sls_order_dt"),
         C.int_to_date("sls_ship_dt").alias("sls_ship_dt"),
         C.int_to_date("sls_due_dt").alias("sls_due_dt"),
-        C.repaired_sales(s, q, p).alias("sls_sales"),
-        C.repaired_quantity(s, q, p).alias("sls_quantity"),
-        C.repaired_price(s, q, p).alias("sls_price"),
+        *measures,
         F.lit(as_date(as_of)).alias("dwh_create_date"),
     ]
 
 
-def silver_sales(sales: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def silver_sales(sales: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, literal: bool = False) -> DataFrame:
     """Sales lines with dates converted and measures repaired from each other.
 
-    No line is dropped.  All three repairs read the raw values.
+    No line is dropped.  All three repairs read the raw values.  Quantity
+    and price land in their own columns unless ``literal`` asks for the
+    source system's swapped binding.
     """
-    return sales.select(*silver_sales_columns(as_of))
+    return sales.select(*silver_sales_columns(as_of, literal))
 
 
-def silver_demographics(demographics: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """ERP demographics: legacy id prefix removed, unusable birth dates dropped, gender decoded."""
+def silver_demographics(demographics: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+                        literal: bool = False) -> DataFrame:
+    """ERP demographics: legacy id prefix removed, unusable birth dates dropped, gender decoded.
+
+    With ``literal`` an unrecognized gender keeps the source system's
+    spelling ``Uknown``.
+    """
     as_of = as_date(as_of)
+    gender = C.decode("gen", C.ERP_GENDER, C.ERP_UNKNOWN_LITERAL) if literal else C.erp_gender("gen")
     birth = C.iso_date_text("bdate")
     return demographics.select(
         C.strip_legacy_prefix("cid").alias("cid"),
         F.when(birth <= F.lit(as_of), F.col("bdate")).alias("bdate"),
-        C.erp_gender("gen").alias("gen"),
+        gender.alias("gen"),
         F.lit(as_of).alias("dwh_create_date"),
     )
 

@@ -36,7 +36,7 @@ from ledgerline.plans.gold import (GOLD_CTES, SALES_JOIN_KEYS, Gold, dim_custome
                                    fact_sales)
 from ledgerline.plans.silver import SILVER_CTES, Silver, build_silver
 from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed
-from ledgerline.sources.tables import BRONZE_TABLES, Bronze
+from ledgerline.sources.tables import BRONZE_SCHEMAS, BRONZE_TABLES, Bronze, conform
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("layer", T.StringType()),
@@ -141,7 +141,8 @@ def _result(rows: list[tuple], names: list[str], spark: SparkSession) -> DataFra
 
 def write_bronze(wh: Warehouse, run_id: str, source_dir: str) -> list[tuple]:
     """Read the six CSV extracts ``<source_dir>/<table>.csv`` and write them as bronze."""
-    return [(t, wh.write(run_id, "bronze", t, read_extract(wh.spark, f"{source_dir.rstrip('/')}/{t}.csv", t)))
+    return [(t, wh.write(run_id, "bronze", t, conform(
+                read_extract(wh.spark, f"{source_dir.rstrip('/')}/{t}.csv", t), BRONZE_SCHEMAS[t])))
             for t in BRONZE_TABLES]
 
 

@@ -95,3 +95,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_bronze(spark: SparkSession, base_dir: str) -> Bronze:
     """The six bronze tables of one folder, each read on first use."""
     return Bronze.from_mapping({name: (lambda n=name: read_table(spark, base_dir, n)) for name in BRONZE_TABLES})
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give ``df`` exactly the declared columns, in declared order and types.
+
+    Every declared column must be present (a missing one is an error rather
+    than a silent NULL column); extra columns are dropped and values are
+    cast to the declared types.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
