@@ -24,24 +24,30 @@ from ledgerline.plans.silver import SILVER_CTES
 
 
 def customer_report(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """One profile row per customer with dated sales."""
+    """One profile row per customer with dated sales.
+
+    Line measures aggregate with fixed-width functions only (hash
+    aggregation with map-side combine); the customer's number, name and
+    country come from the dimension grouped by customer id, a table of one
+    row per customer, and are joined to the measures afterwards.
+    """
     as_of = as_date(as_of)
-    lines = (gold.lines(customer_cols=["customer_id", "customer_number", "first_name",
-                                       "last_name", "country"])
+    lines = (gold.lines(customer_cols=["customer_id"])
              .where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull()))
     per = lines.groupBy("customer_id").agg(
-        F.max("customer_number").alias("customer_number"),
-        F.max(F.struct("first_name", "last_name")).alias("_name"),
-        F.max("country").alias("country"),
         F.countDistinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    who = gold.customers.groupBy("customer_id").agg(
+        F.max("customer_number").alias("customer_number"),
+        F.max(F.struct("first_name", "last_name")).alias("_name"),
+        F.max("country").alias("country"))
     last = F.col("last_order_date")
     recency = (F.lit(12) * (F.lit(as_of.year) - F.year(last)) + (F.lit(as_of.month) - F.month(last)))
-    return (per
+    return (per.join(who, "customer_id")
             .withColumn("lifespan", months_between_calendar("first_order_date", "last_order_date"))
             .select("customer_id", "customer_number",
                     full_name("_name.first_name", "_name.last_name").alias("customer_name"),
@@ -53,11 +59,15 @@ def customer_report(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
 
 
 def product_report(gold: Gold) -> DataFrame:
-    """One profile row per current product number with dated sales."""
-    lines = (gold.lines(product_cols=["product_number", "product_name", "category", "cost"])
+    """One profile row per current product number with dated sales.
+
+    As in :func:`customer_report`, line measures use fixed-width aggregates
+    and the name, category and cost come from the dimension grouped by
+    product number.
+    """
+    lines = (gold.lines(product_cols=["product_number"])
              .where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull()))
     per = lines.groupBy("product_number").agg(
-        F.max(F.struct("product_name", "category", "cost")).alias("_p"),
         F.countDistinct("order_number").alias("total_orders"),
         F.countDistinct("customer_key").alias("total_customers"),
         F.sum("sales_amount").alias("total_sales"),
@@ -65,8 +75,10 @@ def product_report(gold: Gold) -> DataFrame:
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
     )
+    what = gold.products.groupBy("product_number").agg(
+        F.max(F.struct("product_name", "category", "cost")).alias("_p"))
     qty = F.col("total_quantity")
-    return per.select(
+    return per.join(what, "product_number").select(
         "product_number", F.col("_p.product_name").alias("product_name"),
         F.col("_p.category").alias("category"), F.col("_p.cost").alias("cost"),
         "total_orders", "total_customers", "total_sales", "total_quantity",
@@ -236,18 +248,27 @@ FROM (
 """
 
 PRODUCT_REPORT_SQL = GOLD_CTES + """
-SELECT p.product_number, max(p.product_name) AS product_name, max(p.category) AS category,
-       max(p.cost) AS cost, count(DISTINCT f.order_number) AS total_orders,
-       count(DISTINCT f.customer_key) AS total_customers, sum(f.sales_amount) AS total_sales,
-       CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-       min(f.order_date) AS first_sale_date, max(f.order_date) AS last_sale_date,
-       CAST(12 * (year(max(f.order_date)) - year(min(f.order_date)))
-            + month(max(f.order_date)) - month(min(f.order_date)) AS INTEGER) AS lifespan,
-       sum(f.sales_amount) / nullif(sum(f.quantity), 0) AS avg_selling_price,
-       CASE WHEN max(p.cost) < 100 THEN 'Below 100' WHEN max(p.cost) BETWEEN 100 AND 500 THEN '100-500'
-            WHEN max(p.cost) BETWEEN 500 AND 1000 THEN '500-1000' ELSE 'ABOVE 1K' END AS cost_segment
-FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
-WHERE f.order_date IS NOT NULL GROUP BY p.product_number
+, what AS (
+  SELECT product_number, product_name, category, cost FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_number
+                                 ORDER BY product_name DESC NULLS LAST, category DESC NULLS LAST,
+                                          cost DESC NULLS LAST) AS rn
+    FROM dim_products) WHERE rn = 1),
+per AS (
+  SELECT p.product_number, count(DISTINCT f.order_number) AS total_orders,
+         count(DISTINCT f.customer_key) AS total_customers, sum(f.sales_amount) AS total_sales,
+         CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+         min(f.order_date) AS first_sale_date, max(f.order_date) AS last_sale_date
+  FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY p.product_number)
+SELECT per.product_number, w.product_name, w.category, w.cost, total_orders, total_customers,
+       total_sales, total_quantity, first_sale_date, last_sale_date,
+       CAST(12 * (year(last_sale_date) - year(first_sale_date))
+            + month(last_sale_date) - month(first_sale_date) AS INTEGER) AS lifespan,
+       total_sales / nullif(total_quantity, 0) AS avg_selling_price,
+       CASE WHEN w.cost < 100 THEN 'Below 100' WHEN w.cost BETWEEN 100 AND 500 THEN '100-500'
+            WHEN w.cost BETWEEN 500 AND 1000 THEN '500-1000' ELSE 'ABOVE 1K' END AS cost_segment
+FROM per JOIN what w ON per.product_number = w.product_number
 """
 
 _ORDERS = """
