@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import cleanse as C
 from ledgerline.functions.calendar import DEFAULT_AS_OF, as_date
+from ledgerline.operators.skew import hot_keys, left_join_salted, salt_counts
 from ledgerline.operators.versions import next_start
 from ledgerline.plans.gold import GOLD_CTES
 from ledgerline.plans.silver import SILVER_CTES
@@ -120,22 +121,29 @@ def check_erp_duplicate_ids(silver_demographics: DataFrame, silver_locations: Da
     return dupes(silver_demographics, "demographics").unionByName(dupes(silver_locations, "locations"))
 
 
-def _flag_match(df: DataFrame, key: str, other: DataFrame, other_key: str, flag: str) -> DataFrame:
+def _flag_match(df: DataFrame, key: str, other: DataFrame, other_key: str, flag: str,
+                salts: dict | None = None) -> DataFrame:
     """Add ``flag``: true where ``key`` has no equal value in ``other``.
 
     ``other`` is reduced to its distinct keys first, so the join keeps the
-    multiplicity of ``df``.
+    multiplicity of ``df``; ``salts`` spreads hot keys of ``df`` over many tasks.
     """
     keys = other.select(F.col(other_key).alias("_k")).where(F.col("_k").isNotNull()).distinct() \
                 .withColumn("_hit", F.lit(True))
-    return (df.join(keys, df[key] == keys["_k"], "left")
-            .withColumn(flag, F.col("_hit").isNull()).drop("_k", "_hit"))
+    left, right, cond = left_join_salted(df, keys, key, "_k", salts or {})
+    return (left.join(right, cond, "left")
+            .withColumn(flag, F.col("_hit").isNull())
+            .drop("_k", "_hit", "_lsalt", "_rsalt"))
 
 
 def check_orphan_sales(silver_sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     lines = silver_sales.select("sls_ord_num", "sls_cust_id", "sls_prd_key")
-    lines = _flag_match(lines, "sls_cust_id", dim_customers, "customer_id", "_no_c")
-    lines = _flag_match(lines, "sls_prd_key", dim_products, "product_number", "_no_p")
+    hot = hot_keys(lines, ["sls_cust_id", "sls_prd_key"])
+    partitions = int(silver_sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = _flag_match(lines, "sls_cust_id", dim_customers, "customer_id", "_no_c",
+                        salt_counts(hot["sls_cust_id"], partitions))
+    lines = _flag_match(lines, "sls_prd_key", dim_products, "product_number", "_no_p",
+                        salt_counts(hot["sls_prd_key"], partitions))
     missing = (F.when(F.col("_no_c") & F.col("_no_p"), "both").when(F.col("_no_c"), "customer")
                .when(F.col("_no_p"), "product"))
     return (lines.select("sls_ord_num", "sls_cust_id", "sls_prd_key", missing.alias("missing"))
