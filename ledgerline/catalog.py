@@ -224,6 +224,10 @@ def shipping_performance(spark, base_dir, as_of=DEFAULT_AS_OF):
     return A.shipping_performance(silver_sales(spark, base_dir, as_of))
 
 
+def account_concentration(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.account_concentration(silver_sales(spark, base_dir, as_of))
+
+
 def sales_cube(spark, base_dir, as_of=DEFAULT_AS_OF):
     return A.sales_cube(gold_from(spark, base_dir, as_of))
 

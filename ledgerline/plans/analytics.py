@@ -225,6 +225,32 @@ def fact_sales_as_of(silver_sales: DataFrame, silver_products: DataFrame) -> Dat
         F.col("sls_sales").alias("sales_amount"), "prd_id", "prd_nm", "prd_cost")
 
 
+def account_concentration(silver_sales: DataFrame, top: int = 10) -> DataFrame:
+    """Per order month: how much of the sales the largest account and the top
+    ``top`` accounts hold, to watch the skew one reseller puts on the joins.
+
+    Lines aggregate to one row per (month, account) before any window, and
+    the top-``top`` window per month is a rank limit, which Spark applies
+    within each task before the shuffle.  Ties at a rank are broken by the
+    smaller account id.
+    """
+    per = (silver_sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+           .groupBy(month_start("sls_order_dt").alias("order_month"), "sls_cust_id")
+           .agg(F.sum(F.coalesce(F.col("sls_sales"), F.lit(0.0))).alias("_sales")))
+    months = per.groupBy("order_month").agg(F.sum("_sales").alias("total_sales"),
+                                            F.count(F.lit(1)).alias("accounts"))
+    w = Window.partitionBy("order_month").orderBy(F.desc("_sales"), F.asc("sls_cust_id"))
+    tops = (per.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top)
+            .groupBy("order_month").agg(
+                F.max(F.when(F.col("_rank") == 1, F.col("sls_cust_id"))).alias("top_account_id"),
+                F.max(F.when(F.col("_rank") == 1, F.col("_sales"))).alias("_top1"),
+                F.sum("_sales").alias("_topn")))
+    return months.join(tops, "order_month").select(
+        "order_month", "total_sales", "accounts", "top_account_id",
+        F.try_divide(F.col("_top1"), F.col("total_sales")).alias("top_account_share"),
+        F.try_divide(F.col("_topn"), F.col("total_sales")).alias("top10_share"))
+
+
 # Reference SQL (DuckDB) over the bronze tables.
 
 CUSTOMER_REPORT_SQL = GOLD_CTES + """
@@ -359,3 +385,16 @@ FROM silver_sales s LEFT JOIN silver_products p
   ON s.sls_prd_key = p.prd_key AND p.prd_start_date <= s.sls_order_dt
  AND (p.prd_end_date IS NULL OR p.prd_end_date >= s.sls_order_dt)
 """
+
+ACCOUNT_CONCENTRATION_SQL = f"WITH {SILVER_CTES}\n" + """
+, per AS (
+  SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, sls_cust_id,
+         sum(coalesce(sls_sales, 0)) AS s
+  FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY s DESC, sls_cust_id) AS r FROM per)
+SELECT order_month, sum(s) AS total_sales, count(*) AS accounts,
+       max(CASE WHEN r = 1 THEN sls_cust_id END) AS top_account_id,
+       max(CASE WHEN r = 1 THEN s END) / nullif(sum(s), 0) AS top_account_share,
+       sum(CASE WHEN r <= 10 THEN s END) / nullif(sum(s), 0) AS top10_share
+FROM ranked GROUP BY order_month
+"""
