@@ -287,7 +287,10 @@ def ingest_sales_quarantine(spark: SparkSession, csv_path: str, root: str) -> Da
     """
     wh = Warehouse(spark, root)
     run_id = wh.new_run_id()
-    parsed = split_typed(numbered_lines(spark, csv_path), "crm_sales_details")
+    # Parse the extract once into a staging table of this run; both outputs read it.
+    wh.write(run_id, "staging", "crm_sales_details",
+             split_typed(numbered_lines(spark, csv_path), "crm_sales_details"))
+    parsed = wh.read("staging", "crm_sales_details", run_id)
     cols = [f for f in parsed.columns if f not in ("line_number", "raw_line", "reason")]
     wh.write(run_id, "quarantine", "crm_sales_details",
              parsed.where(F.col("reason").isNotNull()).select("line_number", "raw_line", "reason"))
