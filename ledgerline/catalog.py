@@ -43,12 +43,12 @@ def silver_products(spark, base_dir, as_of=DEFAULT_AS_OF):
     return S.silver_products(read_table(spark, base_dir, "crm_prd_info"), as_of)
 
 
-def silver_sales(spark, base_dir, as_of=DEFAULT_AS_OF):
-    return S.silver_sales(read_table(spark, base_dir, "crm_sales_details"), as_of)
+def silver_sales(spark, base_dir, as_of=DEFAULT_AS_OF, literal=False):
+    return S.silver_sales(read_table(spark, base_dir, "crm_sales_details"), as_of, literal)
 
 
-def silver_demographics(spark, base_dir, as_of=DEFAULT_AS_OF):
-    return S.silver_demographics(read_table(spark, base_dir, "erp_cust_az12"), as_of)
+def silver_demographics(spark, base_dir, as_of=DEFAULT_AS_OF, literal=False):
+    return S.silver_demographics(read_table(spark, base_dir, "erp_cust_az12"), as_of, literal)
 
 
 def silver_locations(spark, base_dir, as_of=DEFAULT_AS_OF):
