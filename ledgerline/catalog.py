@@ -228,6 +228,10 @@ def account_concentration(spark, base_dir, as_of=DEFAULT_AS_OF):
     return A.account_concentration(silver_sales(spark, base_dir, as_of))
 
 
+def order_basket_size(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.order_basket_size(silver_sales(spark, base_dir, as_of))
+
+
 def sales_cube(spark, base_dir, as_of=DEFAULT_AS_OF):
     return A.sales_cube(gold_from(spark, base_dir, as_of))
 

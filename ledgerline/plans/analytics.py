@@ -251,6 +251,19 @@ def account_concentration(silver_sales: DataFrame, top: int = 10) -> DataFrame:
         F.try_divide(F.col("_topn"), F.col("total_sales")).alias("top10_share"))
 
 
+def order_basket_size(silver_sales: DataFrame) -> DataFrame:
+    """Orders per month of order by number of distinct products on the order.
+
+    The basket of an order is its distinct non-NULL product numbers; its
+    month is that of its earliest order date (NULL when it has none).  Both
+    steps are aggregations with map-side combine.
+    """
+    orders = (silver_sales.where(F.col("sls_ord_num").isNotNull()).groupBy("sls_ord_num")
+              .agg(month_start(F.min("sls_order_dt")).alias("order_month"),
+                   F.countDistinct("sls_prd_key").alias("basket_size")))
+    return orders.groupBy("order_month", "basket_size").agg(F.count(F.lit(1)).alias("orders"))
+
+
 # Reference SQL (DuckDB) over the bronze tables.
 
 CUSTOMER_REPORT_SQL = GOLD_CTES + """
@@ -398,3 +411,11 @@ SELECT order_month, sum(s) AS total_sales, count(*) AS accounts,
        sum(CASE WHEN r <= 10 THEN s END) / nullif(sum(s), 0) AS top10_share
 FROM ranked GROUP BY order_month
 """
+
+ORDER_BASKET_SIZE_SQL = f"WITH {SILVER_CTES}\n" + """
+SELECT order_month, basket_size, count(*) AS orders FROM (
+  SELECT CAST(date_trunc('month', min(sls_order_dt)) AS DATE) AS order_month,
+         count(DISTINCT sls_prd_key) AS basket_size
+  FROM silver_sales WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num)
+GROUP BY 1, 2
+"""

@@ -34,7 +34,7 @@ CASES = {
     **{name: getattr(A, f"{name.upper()}_SQL") for name in [
         "customer_report", "product_report", "order_summary", "order_value_by_month",
         "cohort_retention", "new_customers_by_month", "rfm_scores", "category_yearly_growth",
-        "shipping_performance", "sales_cube", "fact_sales_as_of", "account_concentration"]},
+        "shipping_performance", "sales_cube", "fact_sales_as_of", "account_concentration", "order_basket_size"]},
     "sales_trend_fit": X.SALES_TREND_FIT_SQL,
     "frequent_product_sets": X.FREQUENT_PRODUCT_SETS_SQL,
     "product_association_rules": X.PRODUCT_ASSOCIATION_RULES_SQL,
