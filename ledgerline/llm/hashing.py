@@ -39,13 +39,27 @@ def chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:
         yield first, group
 
 
+@cache
+def _lower_case() -> np.ndarray:
+    """The lower-case code point of each code point, itself where that takes more than one."""
+    table = np.arange(0x110000, dtype=np.uint32)
+    for c in range(0x110000):
+        low = chr(c).lower()
+        if len(low) == 1:
+            table[c] = ord(low)
+    return table
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case code points of all texts, each followed by a newline, and where each text starts."""
-    texts = [t.lower() for t in texts]
+    """Code points of all texts, each followed by a newline, and where each text starts."""
     codes = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
     return codes, np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
 
 
+def lowered(codes: np.ndarray) -> np.ndarray:
+    return _lower_case()[codes]
+
+
 def word_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last-plus-one position of each word."""
     edges = np.diff(_word_characters()[codes].astype(np.int8), prepend=np.int8(0))
@@ -67,7 +81,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, case ignored, and where each text's words start (one entry more than texts)."""
     codes, starts = code_points(texts)
     first, last = word_runs(codes)
-    return run_hashes(codes, first, last), np.searchsorted(first, starts)
+    return run_hashes(lowered(codes), first, last), np.searchsorted(first, starts)
 
 
 def shingle_hashes(words: np.ndarray, starts: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -75,9 +89,8 @@ def shingle_hashes(words: np.ndarray, starts: np.ndarray, width: int = 5) -> tup
     padded = np.concatenate([words, np.zeros(width, np.uint64)])
     place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
     left = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(words))
-    total, factor = np.zeros(len(words), np.uint64), np.uint64(1)
-    for i in range(width):
-        factor = factor * _SHINGLE_BASE
+    total = np.zeros(len(words), np.uint64)
+    for i, factor in enumerate(np.cumprod(np.full(width, _SHINGLE_BASE))):
         total += np.where(left > i, padded[i: i + len(words)], np.uint64(0)) * factor
     kept = (left >= width) | (place == 0)
     return mixed(total[kept]), np.concatenate([[0], np.cumsum(kept)])[starts]

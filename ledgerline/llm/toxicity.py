@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.hashing import chunks, code_points, word_runs
+from ledgerline.llm.hashing import chunks, code_points, lowered, word_runs
 
 BITS = 20
 LENGTHS = (4, 5, 6, 7, 8)
@@ -30,6 +30,7 @@ def ngrams(texts: list[str], kept: np.ndarray | None = None) -> tuple[np.ndarray
     features to those where it is true.
     """
     codes, starts = code_points(texts)
+    codes = lowered(codes)
     first, last = word_runs(codes)
     if not len(first):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
