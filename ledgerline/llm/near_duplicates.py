@@ -153,7 +153,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = (families.join(blocks, "family").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("id", "family", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
-    links = keyed.join(tasks, "id").groupBy("family", "i", "j").applyInArrow(_connected, "a bigint, b bigint")
+    # Texts always travel to their tasks: the task list grows with the corpus and is no broadcast.
+    links = keyed.join(tasks.hint("merge"), "id").groupBy("family", "i", "j").applyInArrow(_connected, "a bigint, b bigint")
     classes = components(links)
     own = texts.select("content", F.col("id").alias("first")).join(classes.withColumnRenamed("node", "first"), "first", "left").select("content", F.coalesce("component", "first").alias("class_id"))
     return signed.join(own, "content", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
@@ -162,7 +163,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each class, the one of the least id, with its columns unchanged."""
     dropped = near_duplicate_classes(documents).where("id != class_id").select(F.col("id").alias("_id")).distinct()
-    return documents.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text"))).join(dropped, "_id", "left_anti").drop("_id")
+    return documents.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text"))).join(dropped.hint("merge"), "_id", "left_anti").drop("_id")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
