@@ -65,20 +65,19 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, penalty: float =
     Features seen in fewer than a share ``rare`` of the texts (or 3), or about as common in both classes,
     get weight 0.
     """
-    rows, features = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for start, group in chunks(texts):
-        r, f = ngrams(group)
-        rows.append(r + start)
-        features.append(f.astype(np.int32))
-    rows, features = np.concatenate(rows), np.concatenate(features)
     size, y = 1 << BITS, toxic.astype(float)
-    bad, all_ = np.bincount(features, y[rows], size), np.bincount(features, minlength=size)
     if not 0 < y.sum() < len(y):
-        return np.zeros(size, np.float32), -1.0 if not y.sum() else 1.0
-    ratio = np.log((bad + 1) / (y.sum() + 2)) - np.log((all_ - bad + 1) / (len(y) - y.sum() + 2))
-    ratio[(all_ < max(3, rare * len(y))) | (np.abs(ratio) < 1)] = 0
-    used = ratio[features] != 0
-    rows, features = rows[used], features[used]
+        return np.zeros(size, np.float32), 1.0 if y.sum() else -1.0
+    bad, everywhere = np.zeros(size), np.zeros(size)
+    for start, group in chunks(texts):
+        rows, features = ngrams(group)
+        bad += np.bincount(features, y[start + rows], size)
+        everywhere += np.bincount(features, minlength=size)
+    ratio = np.log((bad + 1) / (y.sum() + 2)) - np.log((everywhere - bad + 1) / (len(y) - y.sum() + 2))
+    ratio[(everywhere < max(3, rare * len(y))) | (np.abs(ratio) < 1)] = 0
+    # Only telling features are kept, so memory stays small.
+    kept = [(start + rows, features.astype(np.int32)) for start, group in chunks(texts) for rows, features in [ngrams(group, ratio != 0)]]
+    rows, features = (np.concatenate(part) for part in zip(*kept, strict=True))
     names, features = np.unique(features, return_inverse=True)
     scale = ratio[names]
     weights, bias = np.zeros(len(names)), float(np.log(y.mean() / (1 - y.mean())))
