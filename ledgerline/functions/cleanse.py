@@ -136,9 +136,10 @@ def repaired_price(sales: Column | str, qty: Column | str, price: Column | str)
 
 
 def repaired_quantity(sales: Column | str, qty: Column | str, price: Column | str) -> Column:
-    """Units: sales / price rounded half to even when missing or not positive."""
+    """Units: sales / price rounded half to even when missing or not positive;
+    NULL where that exceeds the int range."""
     s, q, p = col_of(sales), col_of(qty), col_of(price)
-    derived = F.bround(F.try_divide(s, p), 0).cast("int")
+    derived = F.bround(F.try_divide(s, p), 0).try_cast("int")
     return F.when(q.isNull() | (q <= 0), derived).otherwise(q)
 
 

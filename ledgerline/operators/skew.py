@@ -17,6 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows without a key are spread over this many salts.
+NULL_SALTS = 4096
+
 
 def hot_keys(df: DataFrame, keys: list[str], min_share: float = 0.01, fraction: float = 0.01,
              seed: int = 29) -> dict[str, dict]:
@@ -59,17 +62,21 @@ def left_join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key
                      salts: dict) -> tuple[DataFrame, DataFrame, Column]:
     """Prepare ``left LEFT JOIN right ON left_key = right_key`` with hot keys salted.
 
-    Returns the salted left and right frames and the join condition; both
-    frames carry a ``_salt`` column.  With no hot keys it is the plain join.
+    Returns the salted left and right frames and the join condition.  Rows with
+    a NULL key match nothing and are spread freely.  The same join runs whether
+    or not any key is hot.
     """
-    if not salts:
-        return left, right, F.col(left_key) == F.col(right_key)
-    n = F.create_map(*[x for k, v in salts.items() for x in (F.lit(k), F.lit(v))])
     lk, rk = F.col(left_key), F.col(right_key)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    left_salt = F.coalesce(F.pmod(row_hash, n[lk]), F.lit(0)).cast("int")
-    ls = left.withColumn("_lsalt", left_salt)
-    reps = F.when(rk.isNotNull() & n[rk].isNotNull(), F.sequence(F.lit(0), n[rk] - 1)) \
-            .otherwise(F.array(F.lit(0)))
-    rs = right.withColumn("_rsalt", F.explode(reps))
+
+    def salts_of(key: Column, kind) -> Column:
+        if not salts:
+            return F.lit(None).cast("int")
+        return F.create_map(*[x for k, v in salts.items() for x in (F.lit(k).cast(kind), F.lit(v))])[key]
+
+    spread = F.when(lk.isNull(), F.pmod(row_hash, F.lit(NULL_SALTS))).otherwise(
+        F.coalesce(F.pmod(row_hash, salts_of(lk, left.schema[left_key].dataType)), F.lit(0)))
+    ls = left.withColumn("_lsalt", spread.cast("int"))
+    copies = F.when(rk.isNotNull(), salts_of(rk, right.schema[right_key].dataType))
+    rs = right.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.coalesce(copies, F.lit(1)) - 1)))
     return ls, rs, (lk == rk) & (F.col("_lsalt") == F.col("_rsalt"))

@@ -18,9 +18,8 @@ from ledgerline.functions.calendar import (DEFAULT_AS_OF, as_date, month_start,
                                            months_between_calendar)
 from ledgerline.operators.keys import count_beyond
 from ledgerline.operators.skew import hot_keys, left_join_salted, salt_counts
-from ledgerline.plans.gold import GOLD_CTES, Gold
+from ledgerline.plans.gold import Gold
 from ledgerline.plans.reports import cost_band, full_name, spending_segment
-from ledgerline.plans.silver import SILVER_CTES
 
 
 def customer_report(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -197,12 +196,14 @@ def sales_cube(gold: Gold) -> DataFrame:
     """Sales for every roll-up of country, category and order year, subtotals flagged."""
     lines = gold.lines(customer_cols=["country"], product_cols=["category"]) \
                 .withColumn("order_year", F.year("order_date").cast("int"))
-    return (lines.cube("country", "category", "order_year")
+    # Roll up the few combinations, not every line once for each grouping.
+    cells = lines.groupBy("country", "category", "order_year").agg(F.sum("sales_amount").alias("sales"), F.count("*").alias("n"))
+    return (cells.cube("country", "category", "order_year")
             .agg(F.grouping("country").cast("boolean").alias("all_country"),
                  F.grouping("category").cast("boolean").alias("all_category"),
                  F.grouping("order_year").cast("boolean").alias("all_year"),
-                 F.sum("sales_amount").alias("total_sales"),
-                 F.count(F.lit(1)).alias("lines")))
+                 F.sum("sales").alias("total_sales"),
+                 F.coalesce(F.sum("n"), F.lit(0)).alias("lines")))
 
 
 def fact_sales_as_of(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
@@ -264,158 +265,3 @@ def order_basket_size(silver_sales: DataFrame) -> DataFrame:
     return orders.groupBy("order_month", "basket_size").agg(F.count(F.lit(1)).alias("orders"))
 
 
-# Reference SQL (DuckDB) over the bronze tables.
-
-CUSTOMER_REPORT_SQL = GOLD_CTES + """
-SELECT customer_id, customer_number, coalesce(fn, '') || ' ' || coalesce(ln, '') AS customer_name,
-       country, total_orders, total_sales, total_quantity, first_order_date, last_order_date,
-       lifespan, recency_months, total_sales / nullif(total_orders, 0) AS avg_order_value,
-       CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP'
-            WHEN lifespan >= 12 AND total_sales <= 5000 THEN 'Regular' ELSE 'New' END AS segment
-FROM (
-  SELECT c.customer_id, max(c.customer_number) AS customer_number,
-         max(c.first_name) AS fn, max(c.last_name) AS ln, max(c.country) AS country,
-         count(DISTINCT f.order_number) AS total_orders, sum(f.sales_amount) AS total_sales,
-         CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-         min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date,
-         CAST(12 * (year(max(f.order_date)) - year(min(f.order_date)))
-              + month(max(f.order_date)) - month(min(f.order_date)) AS INTEGER) AS lifespan,
-         CAST(12 * (2025 - year(max(f.order_date))) + (1 - month(max(f.order_date))) AS INTEGER)
-           AS recency_months
-  FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
-  WHERE f.order_date IS NOT NULL GROUP BY c.customer_id)
-"""
-
-PRODUCT_REPORT_SQL = GOLD_CTES + """
-, what AS (
-  SELECT product_number, product_name, category, cost FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_number
-                                 ORDER BY product_name DESC NULLS LAST, category DESC NULLS LAST,
-                                          cost DESC NULLS LAST) AS rn
-    FROM dim_products) WHERE rn = 1),
-per AS (
-  SELECT p.product_number, count(DISTINCT f.order_number) AS total_orders,
-         count(DISTINCT f.customer_key) AS total_customers, sum(f.sales_amount) AS total_sales,
-         CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-         min(f.order_date) AS first_sale_date, max(f.order_date) AS last_sale_date
-  FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
-  WHERE f.order_date IS NOT NULL GROUP BY p.product_number)
-SELECT per.product_number, w.product_name, w.category, w.cost, total_orders, total_customers,
-       total_sales, total_quantity, first_sale_date, last_sale_date,
-       CAST(12 * (year(last_sale_date) - year(first_sale_date))
-            + month(last_sale_date) - month(first_sale_date) AS INTEGER) AS lifespan,
-       total_sales / nullif(total_quantity, 0) AS avg_selling_price,
-       CASE WHEN w.cost < 100 THEN 'Below 100' WHEN w.cost BETWEEN 100 AND 500 THEN '100-500'
-            WHEN w.cost BETWEEN 500 AND 1000 THEN '500-1000' ELSE 'ABOVE 1K' END AS cost_segment
-FROM per JOIN what w ON per.product_number = w.product_number
-"""
-
-_ORDERS = """
-SELECT sls_ord_num AS order_number, min(sls_cust_id) AS customer_id,
-       min(sls_order_dt) AS order_date, max(sls_ship_dt) AS ship_date, count(*) AS line_count,
-       sum(sls_sales) AS total_sales, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity,
-       CAST(max(sls_ship_dt) - min(sls_order_dt) AS INTEGER) AS days_to_ship
-FROM silver_sales WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num
-"""
-
-ORDER_SUMMARY_SQL = f"WITH {SILVER_CTES}\n" + _ORDERS
-
-ORDER_VALUE_BY_MONTH_SQL = f"WITH {SILVER_CTES}, orders AS ({_ORDERS})\n" + """
-SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS orders,
-       sum(total_sales) AS total_sales, sum(total_sales) / count(*) AS avg_order_value
-FROM orders WHERE order_date IS NOT NULL GROUP BY 1
-"""
-
-_ACTIVE = """
-active AS (
-  SELECT DISTINCT c.customer_id, CAST(date_trunc('month', f.order_date) AS DATE) AS month
-  FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
-  WHERE f.order_date IS NOT NULL),
-cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id)
-"""
-
-COHORT_RETENTION_SQL = GOLD_CTES + "," + _ACTIVE + """
-SELECT k.cohort_month,
-       CAST(12 * (year(a.month) - year(k.cohort_month)) + month(a.month) - month(k.cohort_month) AS INTEGER)
-         AS months_since,
-       count(*) AS active_customers,
-       (SELECT count(*) FROM cohorts k2 WHERE k2.cohort_month = k.cohort_month) AS cohort_size
-FROM active a JOIN cohorts k USING (customer_id)
-GROUP BY k.cohort_month, a.month
-"""
-
-NEW_CUSTOMERS_BY_MONTH_SQL = GOLD_CTES + "," + _ACTIVE + """
-SELECT cohort_month AS first_order_month, count(*) AS new_customers,
-       CAST(sum(count(*)) OVER (ORDER BY cohort_month) AS BIGINT) AS cumulative_customers
-FROM cohorts GROUP BY cohort_month
-"""
-
-RFM_SCORES_SQL = GOLD_CTES + """
-, t AS (
-  SELECT c.customer_id, CAST(DATE '2025-01-01' - max(f.order_date) AS INTEGER) AS recency_days,
-         count(DISTINCT f.order_number) AS frequency, sum(coalesce(f.sales_amount, 0)) AS monetary
-  FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
-  WHERE f.order_date IS NOT NULL GROUP BY c.customer_id)
-SELECT customer_id, recency_days, frequency, monetary,
-       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT count(*) FROM t)) AS INTEGER) AS r_score,
-       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / (SELECT count(*) FROM t)) AS INTEGER) AS f_score,
-       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / (SELECT count(*) FROM t)) AS INTEGER) AS m_score
-FROM t
-"""
-
-CATEGORY_YEARLY_GROWTH_SQL = GOLD_CTES + """
-, y AS (
-  SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year, sum(f.sales_amount) AS total_sales
-  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
-  WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
-SELECT a.category, a.order_year, a.total_sales, b.total_sales AS prev_year_sales,
-       100.0 * (a.total_sales - b.total_sales) / nullif(b.total_sales, 0) AS growth_pct
-FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1
-"""
-
-SHIPPING_PERFORMANCE_SQL = f"WITH {SILVER_CTES}\n" + """
-SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS lines,
-       avg(sls_ship_dt - sls_order_dt) AS avg_days_to_ship,
-       CAST(max(sls_ship_dt - sls_order_dt) AS INTEGER) AS max_days_to_ship,
-       count(*) FILTER (WHERE sls_due_dt < sls_ship_dt) AS late_lines
-FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL GROUP BY 1
-"""
-
-SALES_CUBE_SQL = GOLD_CTES + """
-SELECT c.country, p.category, CAST(year(f.order_date) AS INTEGER) AS order_year,
-       grouping(c.country) = 1 AS all_country, grouping(p.category) = 1 AS all_category,
-       grouping(year(f.order_date)) = 1 AS all_year,
-       sum(f.sales_amount) AS total_sales, count(*) AS lines
-FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
-LEFT JOIN dim_products p ON f.product_key = p.product_key
-GROUP BY CUBE (c.country, p.category, year(f.order_date))
-"""
-
-FACT_SALES_AS_OF_SQL = f"WITH {SILVER_CTES}\n" + """
-SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_cust_id AS customer_id,
-       s.sls_order_dt AS order_date, s.sls_sales AS sales_amount, p.prd_id, p.prd_nm, p.prd_cost
-FROM silver_sales s LEFT JOIN silver_products p
-  ON s.sls_prd_key = p.prd_key AND p.prd_start_date <= s.sls_order_dt
- AND (p.prd_end_date IS NULL OR p.prd_end_date >= s.sls_order_dt)
-"""
-
-ACCOUNT_CONCENTRATION_SQL = f"WITH {SILVER_CTES}\n" + """
-, per AS (
-  SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, sls_cust_id,
-         sum(coalesce(sls_sales, 0)) AS s
-  FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL GROUP BY 1, 2),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY s DESC, sls_cust_id) AS r FROM per)
-SELECT order_month, sum(s) AS total_sales, count(*) AS accounts,
-       max(CASE WHEN r = 1 THEN sls_cust_id END) AS top_account_id,
-       max(CASE WHEN r = 1 THEN s END) / nullif(sum(s), 0) AS top_account_share,
-       sum(CASE WHEN r <= 10 THEN s END) / nullif(sum(s), 0) AS top10_share
-FROM ranked GROUP BY order_month
-"""
-
-ORDER_BASKET_SIZE_SQL = f"WITH {SILVER_CTES}\n" + """
-SELECT order_month, basket_size, count(*) AS orders FROM (
-  SELECT CAST(date_trunc('month', min(sls_order_dt)) AS DATE) AS order_month,
-         count(DISTINCT sls_prd_key) AS basket_size
-  FROM silver_sales WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num)
-GROUP BY 1, 2
-"""

@@ -8,6 +8,7 @@ and models read the whole history once.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.calendar import DEFAULT_AS_OF, as_date, month_start
 from ledgerline.operators.forecast import linear_trend, month_index, seasonal_forecast
 from ledgerline.operators.itemsets import association_rules, baskets, frequent_itemsets
-from ledgerline.operators.sketches import heavy_hitters
 from ledgerline.plans.analytics import rfm_table
-from ledgerline.plans.gold import GOLD_CTES, Gold
+from ledgerline.plans.gold import Gold
 
 # First month of the sales history; trend x values count months from it.
 TREND_ORIGIN = dt.date(2015, 1, 1)
@@ -46,7 +46,10 @@ def approx_order_value_quantiles(orders: DataFrame, quantiles=(0.5, 0.9, 0.99),
 def approx_top_products(raw_sales: DataFrame, min_share: float = 0.002,
                         max_error_share: float = 0.0004) -> DataFrame:
     """Products on at least ``min_share`` of sales lines, with estimated line counts."""
-    return heavy_hitters(raw_sales, "sls_prd_key", min_share, max_error_share, "approx_lines")
+    most = math.ceil(1 / (min_share - max_error_share))
+    found = raw_sales.agg(F.call_function("approx_top_k", F.col("sls_prd_key"), F.lit(most + 1), F.lit(math.ceil(5 / max_error_share))).alias("top"), F.count("*").alias("n"))
+    return (found.select("n", F.explode("top").alias("t")).select(F.col("t.item").alias("sls_prd_key"), F.col("t.count").alias("approx_lines"), "n")
+            .where(F.col("sls_prd_key").isNotNull() & (F.col("approx_lines") >= (min_share - max_error_share) * F.col("n"))).drop("n"))
 
 
 def sales_sample_by_category(gold: Gold, fraction: float = 0.01, seed: int = 17) -> DataFrame:
@@ -114,44 +117,3 @@ def product_association_rules(raw_sales: DataFrame, min_support: float = 0.0002,
     return association_rules(baskets(raw_sales, "sls_ord_num", "sls_prd_key"), min_support, min_confidence)
 
 
-# Reference SQL (DuckDB) over the bronze tables, where the result is exact.
-
-SALES_TREND_FIT_SQL = GOLD_CTES + """
-, m AS (
-  SELECT p.category, CAST(date_trunc('month', f.order_date) AS DATE) AS month, sum(f.sales_amount) AS y
-  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
-  WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
-SELECT category, count(*) AS months,
-       CASE WHEN count(*) >= 2 THEN regr_slope(y, 12 * (year(month) - 2015) + month(month) - 1) END AS slope,
-       CASE WHEN count(*) >= 2 THEN regr_intercept(y, 12 * (year(month) - 2015) + month(month) - 1) END AS intercept
-FROM m WHERE y IS NOT NULL GROUP BY category
-"""
-
-_BASKETS = """
-WITH baskets AS (
-  SELECT sls_ord_num AS o, list_sort(list(DISTINCT sls_prd_key) FILTER (WHERE sls_prd_key IS NOT NULL)) AS items
-  FROM crm_sales_details WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num),
-n AS (SELECT count(*) AS n FROM baskets),
-items AS (SELECT o, unnest(items) AS i FROM baskets)
-"""
-
-FREQUENT_PRODUCT_SETS_SQL = _BASKETS + """
-SELECT items, order_count FROM (
-  SELECT [a.i] AS items, count(*) AS order_count FROM items a GROUP BY a.i
-  UNION ALL
-  SELECT [a.i, b.i], count(*) FROM items a JOIN items b ON a.o = b.o AND a.i < b.i GROUP BY a.i, b.i
-  UNION ALL
-  SELECT [a.i, b.i, c.i], count(*) FROM items a JOIN items b ON a.o = b.o AND a.i < b.i
-  JOIN items c ON b.o = c.o AND b.i < c.i GROUP BY a.i, b.i, c.i)
-WHERE order_count >= 0.001 * (SELECT n FROM n)
-"""
-
-PRODUCT_ASSOCIATION_RULES_SQL = _BASKETS + """
-, single AS (SELECT i, count(*) AS c FROM items GROUP BY i),
-pairs AS (SELECT a.i AS x, b.i AS y, count(*) AS c FROM items a JOIN items b ON a.o = b.o AND a.i <> b.i
-          GROUP BY 1, 2)
-SELECT p.x AS antecedent, p.y AS consequent, p.c / n.n AS support, p.c / sx.c AS confidence,
-       (p.c / sx.c) / (sy.c / n.n) AS lift
-FROM pairs p CROSS JOIN n JOIN single sx ON sx.i = p.x JOIN single sy ON sy.i = p.y
-WHERE p.c >= 0.0002 * n.n AND p.c / sx.c >= 0.05
-"""

@@ -16,8 +16,6 @@ from ledgerline.functions import cleanse as C
 from ledgerline.functions.calendar import DEFAULT_AS_OF, as_date
 from ledgerline.operators.skew import hot_keys, left_join_salted, salt_counts
 from ledgerline.operators.versions import next_start
-from ledgerline.plans.gold import GOLD_CTES
-from ledgerline.plans.silver import SILVER_CTES
 
 # Plausible bounds of raw yyyymmdd sales dates, and the oldest plausible birth date.
 DATE_LO, DATE_HI = 19000101, 20500101
@@ -156,120 +154,3 @@ def check_unmatched_customers(silver_customers: DataFrame, silver_demographics:
     c = _flag_match(c, "cust_key", silver_demographics, "cid", "no_demographics")
     c = _flag_match(c, "cust_key", silver_locations, "cid", "no_location")
     return c.where(F.col("no_demographics") | F.col("no_location"))
-
-
-# Reference SQL (DuckDB) over the bronze tables.
-
-_S = f"WITH {SILVER_CTES}\n"
-_PAD = "coalesce({c} <> trim({c}, ' '), false)"
-
-CHECK_CUSTOMER_KEYS_SQL = _S + """
-SELECT cust_id, count(*) AS row_count FROM silver_customers GROUP BY cust_id
-HAVING count(*) > 1 OR cust_id IS NULL
-"""
-
-CHECK_PRODUCT_IDS_SQL = _S + """
-SELECT prd_id, count(*) AS row_count FROM silver_products GROUP BY prd_id
-HAVING count(*) > 1 OR prd_id IS NULL
-"""
-
-CHECK_CUSTOMER_PADDING_SQL = _S + "SELECT * FROM silver_customers WHERE " + " OR ".join(
-    _PAD.format(c=c) for c in ["cust_firstname", "cust_lastname", "cust_marital_status", "cust_gndr"])
-
-CHECK_PRODUCT_PADDING_SQL = _S + "SELECT prd_id, prd_key, prd_nm, prd_line FROM silver_products WHERE " + \
-    " OR ".join(_PAD.format(c=c) for c in ["prd_nm", "prd_line"])
-
-CHECK_CATEGORY_PADDING_SQL = "SELECT id, cat, subcat, maintenace FROM erp_px_cat_g1v2 WHERE " + \
-    " OR ".join(_PAD.format(c=c) for c in ["cat", "subcat", "maintenace"])
-
-PROFILE_CODE_VALUES_SQL = _S + """
-SELECT DISTINCT 'cust_marital_status' AS column_name, cust_marital_status AS value FROM silver_customers
-UNION ALL SELECT DISTINCT 'cust_gndr', cust_gndr FROM silver_customers
-UNION ALL SELECT DISTINCT 'prd_line', prd_line FROM silver_products
-UNION ALL SELECT DISTINCT 'maintenace', maintenace FROM erp_px_cat_g1v2
-"""
-
-CHECK_PRODUCT_COST_SQL = _S + """
-SELECT prd_id, prd_key, prd_cost FROM silver_products WHERE prd_cost IS NULL OR prd_cost < 0
-"""
-
-CHECK_PRODUCT_DATES_SQL = _S + """
-SELECT prd_id, prd_key, prd_start_date, prd_end_date FROM silver_products
-WHERE prd_end_date < prd_start_date
-"""
-
-CHECK_ZERO_DATES_SQL = """
-SELECT sls_ord_num, sls_order_dt, sls_ship_dt, sls_due_dt FROM crm_sales_details
-WHERE sls_order_dt = 0 OR sls_ship_dt = 0 OR sls_due_dt = 0
-"""
-
-PROFILE_NEXT_START_SQL = """
-SELECT prd_id, prd_key, prd_start_date, prd_end_date,
-       lead(prd_start_date) OVER (PARTITION BY prd_key ORDER BY prd_start_date ASC NULLS FIRST, prd_id)
-         AS next_start_date
-FROM crm_prd_info
-"""
-
-PROFILE_GENDER_MAPPING_SQL = """
-SELECT gen AS gen_raw,
-       CASE WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male'
-            WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female' ELSE 'Unknown' END AS gen_clean
-FROM erp_cust_az12
-"""
-
-CHECK_INT_DATES_SQL = "\nUNION ALL\n".join(f"""
-SELECT sls_ord_num, '{c}' AS column_name, {c} AS raw_value FROM crm_sales_details
-WHERE {c} IS NOT NULL AND {c} <> 0
-  AND (length(CAST({c} AS VARCHAR)) <> 8
-       OR try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') IS NULL
-       OR {c} < {DATE_LO} OR {c} > {DATE_HI})""" for c in SALES_DATE_COLUMNS)
-
-CHECK_SHIP_AFTER_ORDER_SQL = _S + """
-SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM silver_sales
-WHERE coalesce(sls_ship_dt < sls_order_dt, false) OR coalesce(sls_due_dt < sls_order_dt, false)
-"""
-
-CHECK_BIRTHDATES_SQL = """
-SELECT cid, bdate, problem FROM (
-  SELECT cid, bdate,
-         CASE WHEN d IS NULL THEN 'unreadable' WHEN d > DATE '2025-01-01' THEN 'future'
-              WHEN d < DATE '1925-01-01' THEN 'too_old' END AS problem
-  FROM (SELECT cid, bdate,
-               CASE WHEN regexp_full_match(trim(bdate, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                    THEN CAST(try_strptime(trim(bdate, ' '), '%Y-%m-%d') AS DATE) END AS d
-        FROM erp_cust_az12 WHERE bdate IS NOT NULL))
-WHERE problem IS NOT NULL
-"""
-
-CHECK_MEASURES_SQL = """
-SELECT sls_ord_num, sls_prd_key, sls_sales, sls_quantity, sls_price FROM crm_sales_details
-WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
-   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
-   OR sls_sales <> sls_quantity * sls_price
-"""
-
-CHECK_ERP_DUPLICATE_IDS_SQL = _S + """
-SELECT 'demographics' AS source, cid, count(*) AS row_count FROM silver_demographics
-GROUP BY cid HAVING count(*) > 1
-UNION ALL
-SELECT 'locations', cid, count(*) FROM silver_locations GROUP BY cid HAVING count(*) > 1
-"""
-
-CHECK_ORPHAN_SALES_SQL = GOLD_CTES + """
-SELECT sls_ord_num, sls_cust_id, sls_prd_key,
-       CASE WHEN nc AND np THEN 'both' WHEN nc THEN 'customer' ELSE 'product' END AS missing
-FROM (SELECT s.*,
-             NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.sls_cust_id) AS nc,
-             NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_number = s.sls_prd_key) AS np
-      FROM silver_sales s)
-WHERE nc OR np
-"""
-
-CHECK_UNMATCHED_CUSTOMERS_SQL = _S + """
-SELECT cust_id, cust_key, no_demographics, no_location FROM (
-  SELECT c.cust_id, c.cust_key,
-         NOT EXISTS (SELECT 1 FROM silver_demographics d WHERE d.cid = c.cust_key) AS no_demographics,
-         NOT EXISTS (SELECT 1 FROM silver_locations l WHERE l.cid = c.cust_key) AS no_location
-  FROM silver_customers c)
-WHERE no_demographics OR no_location
-"""

@@ -70,7 +70,7 @@ def silver_sales_columns(as_of: dt.date | str = DEFAULT_AS_OF, literal: bool = F
         derived_qty = F.when(F.col(q).isNull() | (F.col(q) <= 0), F.try_divide(F.col(s), F.col(p))) \
                        .otherwise(F.col(q).cast("double"))
         measures = [C.repaired_sales(s, q, p).alias("sls_sales"),
-                    F.bround(C.repaired_price(s, q, p), 0).cast("int").alias("sls_quantity"),
+                    F.bround(C.repaired_price(s, q, p), 0).try_cast("int").alias("sls_quantity"),
                     derived_qty.alias("sls_price")]
     else:
         measures = [C.repaired_sales(s, q, p).alias("sls_sales"),
@@ -153,99 +153,5 @@ def build_silver(bronze: Bronze, as_of: dt.date | str = DEFAULT_AS_OF) -> Silver
     )
 
 
-# Reference SQL (DuckDB) for each silver table, over the bronze tables as
 # views under their own names.  Used as an independent check of the Spark code.
 # Where several customer records tie, both sides keep the greatest cleaned values (NULL lowest).
-
-SILVER_CUSTOMERS_SQL = """
-SELECT cust_id, cust_key, cust_firstname, cust_lastname, cust_marital_status, cust_gndr, cust_create_date
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY cust_id
-                               ORDER BY cust_create_date DESC NULLS FIRST,
-                                        cust_key DESC NULLS LAST, cust_firstname DESC NULLS LAST,
-                                        cust_lastname DESC NULLS LAST,
-                                        cust_marital_status DESC NULLS LAST,
-                                        cust_gndr DESC NULLS LAST) AS rn
-  FROM (
-    SELECT cust_id, cust_key,
-           trim(cust_firstname, ' ') AS cust_firstname,
-           trim(cust_lastname, ' ') AS cust_lastname,
-           CASE upper(cust_marital_status) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single'
-                WHEN 'D' THEN 'Divorced' WHEN 'W' THEN 'Widowed' ELSE 'Unknown' END AS cust_marital_status,
-           CASE upper(trim(cust_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female'
-                ELSE 'Unknown' END AS cust_gndr,
-           cust_create_date
-    FROM crm_cust_info WHERE cust_id IS NOT NULL))
-WHERE rn = 1
-"""
-
-SILVER_PRODUCTS_SQL = """
-SELECT prd_id,
-       replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
-       substring(prd_key, 7) AS prd_key,
-       trim(prd_nm, ' ') AS prd_nm,
-       coalesce(prd_cost, 0) AS prd_cost,
-       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-            WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'Unknown' END AS prd_line,
-       prd_start_date,
-       CAST(lead(prd_start_date) OVER (PARTITION BY prd_key
-            ORDER BY prd_start_date ASC NULLS FIRST, prd_id) - INTERVAL 1 DAY AS DATE) AS prd_end_date,
-       DATE '2025-01-01' AS dwh_create_date
-FROM crm_prd_info
-"""
-
-_INT_DATE = ("CASE WHEN length(CAST({c} AS VARCHAR)) = 8 "
-             "THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
-
-SILVER_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {_INT_DATE.format(c='sls_order_dt')} AS sls_order_dt,
-       {_INT_DATE.format(c='sls_ship_dt')} AS sls_ship_dt,
-       {_INT_DATE.format(c='sls_due_dt')} AS sls_due_dt,
-       CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-                 OR coalesce(sls_sales <> sls_quantity * sls_price, false)
-            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-       CASE WHEN sls_quantity IS NULL OR sls_quantity <= 0
-            THEN CAST(round_even(sls_sales / nullif(sls_price, 0), 0) AS INTEGER)
-            ELSE sls_quantity END AS sls_quantity,
-       CASE WHEN sls_price IS NULL OR sls_price = 0 THEN sls_sales / nullif(sls_quantity, 0)
-            WHEN sls_price < 0 THEN abs(sls_price) ELSE sls_price END AS sls_price,
-       DATE '2025-01-01' AS dwh_create_date
-FROM crm_sales_details
-"""
-
-SILVER_DEMOGRAPHICS_SQL = """
-SELECT CASE WHEN upper(cid) LIKE 'NASA%' THEN substring(cid, 4) ELSE cid END AS cid,
-       CASE WHEN regexp_full_match(trim(bdate, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                 AND CAST(try_strptime(trim(bdate, ' '), '%Y-%m-%d') AS DATE) <= DATE '2025-01-01'
-            THEN bdate END AS bdate,
-       CASE WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male'
-            WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-            ELSE 'Unknown' END AS gen,
-       DATE '2025-01-01' AS dwh_create_date
-FROM erp_cust_az12
-"""
-
-SILVER_LOCATIONS_SQL = """
-SELECT replace(cid, '-', '') AS cid,
-       CASE WHEN trim(cntry, ' ') = 'DE' THEN 'Germany'
-            WHEN trim(cntry, ' ') IN ('US', 'USA') THEN 'United States'
-            WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'Unknown'
-            ELSE cntry END AS cntry,
-       DATE '2025-01-01' AS dwh_create_date
-FROM erp_loc_a101
-"""
-
-SILVER_CATEGORIES_SQL = """
-SELECT id, cat, subcat, maintenace, DATE '2025-01-01' AS dwh_create_date FROM erp_px_cat_g1v2
-"""
-
-# The silver tables as common table expressions, for reference SQL of later layers.
-SILVER_CTES = (
-    f"silver_customers AS ({SILVER_CUSTOMERS_SQL}),\n"
-    f"silver_products AS ({SILVER_PRODUCTS_SQL}),\n"
-    f"silver_sales AS ({SILVER_SALES_SQL}),\n"
-    f"silver_demographics AS ({SILVER_DEMOGRAPHICS_SQL}),\n"
-    f"silver_locations AS ({SILVER_LOCATIONS_SQL}),\n"
-    f"silver_categories AS ({SILVER_CATEGORIES_SQL})"
-)

@@ -32,9 +32,9 @@ from ledgerline.functions.calendar import DEFAULT_AS_OF
 from ledgerline.operators.skew import hot_keys
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
-from ledgerline.plans.gold import (GOLD_CTES, SALES_JOIN_KEYS, Gold, dim_customers, dim_products,
+from ledgerline.plans.gold import (SALES_JOIN_KEYS, Gold, dim_customers, dim_products,
                                    fact_sales)
-from ledgerline.plans.silver import SILVER_CTES, Silver, build_silver
+from ledgerline.plans.silver import Silver, build_silver
 from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed
 from ledgerline.sources.tables import BRONZE_SCHEMAS, BRONZE_TABLES, Bronze, conform
 
@@ -82,17 +82,21 @@ class Warehouse:
         return self._log("_commits", COMMIT_SCHEMA)
 
     # --- writing ------------------------------------------------------------
-    def write(self, run_id: str, layer: str, table: str, df: DataFrame) -> int:
-        """Write one table of a run and audit it; raise after auditing a failure."""
+    def write(self, run_id: str, layer: str, table: str, build: Callable[[], DataFrame]) -> int:
+        """Build and write one table of a run and audit it; raise after auditing a failure.
+
+        ``build`` is called here, so that a missing source or a failing
+        preparatory job leaves its audit row too.
+        """
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         start = time.perf_counter()
         try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+            build().observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
               .parquet(self.table_path(run_id, layer, table))
             rows = int(obs.get["rows"])
         except Exception as e:
             self._append("_audit", [(run_id, layer, table, None, time.perf_counter() - start, "failed",
-                                     str(e)[:2000], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+                                     str(e), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                          AUDIT_SCHEMA)
             raise
         self._append("_audit", [(run_id, layer, table, rows, time.perf_counter() - start, "ok", None,
@@ -105,20 +109,22 @@ class Warehouse:
         self._append("_commits", [(run_id, layer, now) for layer in layers], COMMIT_SCHEMA)
 
     # --- reading ------------------------------------------------------------
-    def latest_run(self, layer: str) -> str | None:
-        """The newest committed run holding ``layer`` (the commit log is tiny)."""
-        row = (self.commits().where(F.col("layer") == layer)
+    def latest_run(self, layer: str, table: str | None = None) -> str | None:
+        """The newest committed run holding ``layer``, or ``table`` of it (the commit log is tiny).
+
+        A run that loads one table alone commits it as ``layer.table``.
+        """
+        row = (self.commits().where(F.col("layer").isin(layer, f"{layer}.{table}"))
                .orderBy(F.desc("committed_at"), F.desc("run_id")).select("run_id").first())
         return row[0] if row else None
 
     def read(self, layer: str, table: str, run_id: str | None = None) -> DataFrame:
-        run_id = run_id or self.latest_run(layer)
+        run_id = run_id or self.latest_run(layer, table)
         if run_id is None:
             raise LookupError(f"no committed run holds layer {layer!r}")
         return self.spark.read.parquet(self.table_path(run_id, layer, table))
 
     def bronze(self, run_id: str | None = None) -> Bronze:
-        run_id = run_id or self.latest_run("bronze")
         return Bronze.from_mapping({t: self.read("bronze", t, run_id) for t in BRONZE_TABLES})
 
     def silver(self, run_id: str | None = None) -> Silver:
@@ -141,27 +147,26 @@ def _result(rows: list[tuple], names: list[str], spark: SparkSession) -> DataFra
 
 def write_bronze(wh: Warehouse, run_id: str, source_dir: str) -> list[tuple]:
     """Read the six CSV extracts ``<source_dir>/<table>.csv`` and write them as bronze."""
-    return [(t, wh.write(run_id, "bronze", t, conform(
+    return [(t, wh.write(run_id, "bronze", t, lambda t=t: conform(
                 read_extract(wh.spark, f"{source_dir.rstrip('/')}/{t}.csv", t), BRONZE_SCHEMAS[t])))
             for t in BRONZE_TABLES]
 
 
 def write_silver(wh: Warehouse, run_id: str, bronze: Bronze, as_of=DEFAULT_AS_OF) -> list[tuple]:
     silver = build_silver(bronze, as_of)
-    return [(t, wh.write(run_id, "silver", t, df)) for t, df in silver.by_name().items()]
+    return [(t, wh.write(run_id, "silver", t, lambda name=name: silver.get(name))) for t, name in zip(BRONZE_TABLES, Silver.NAMES)]
 
 
 def write_gold(wh: Warehouse, run_id: str, silver: Silver) -> list[tuple]:
     """Write both dimensions, then the fact from the dimensions as written,
     so every key in the fact exists in this run's dimensions."""
     out = [("dim_customers", wh.write(run_id, "gold", "dim_customers",
-                                      dim_customers(silver.customers, silver.demographics, silver.locations))),
+                                      lambda: dim_customers(silver.customers, silver.demographics, silver.locations))),
            ("dim_products", wh.write(run_id, "gold", "dim_products",
-                                     dim_products(silver.products, silver.categories)))]
-    cust = wh.read("gold", "dim_customers", run_id)
-    prod = wh.read("gold", "dim_products", run_id)
-    hot = hot_keys(silver.sales, SALES_JOIN_KEYS)
-    out.append(("fact_sales", wh.write(run_id, "gold", "fact_sales", fact_sales(silver.sales, cust, prod, hot))))
+                                     lambda: dim_products(silver.products, silver.categories)))]
+    out.append(("fact_sales", wh.write(run_id, "gold", "fact_sales", lambda: fact_sales(
+        silver.sales, wh.read("gold", "dim_customers", run_id), wh.read("gold", "dim_products", run_id),
+        hot_keys(silver.sales, SALES_JOIN_KEYS)))))
     return out
 
 # --- jobs -------------------------------------------------------------------------
@@ -237,12 +242,12 @@ def _materialized_gold(spark: SparkSession, silver: Silver, root: str) -> tuple[
 def report_refresh(spark: SparkSession, silver: Silver, root: str) -> DataFrame:
     """Publish gold once, then write all nineteen reports from that one build."""
     wh, run_id, gold = _materialized_gold(spark, silver, root)
-    rows = [(name, wh.write(run_id, "reports", name, fn(gold))) for name, fn in R.REPORTS.items()]
+    rows = [(name, wh.write(run_id, "reports", name, lambda fn=fn: fn(gold))) for name, fn in R.REPORTS.items()]
     wh.commit(run_id, ["reports"])
     return _result(rows, ["report_name", "row_count"], spark)
 
 
-def quality_checks(silver: Silver, gold: Gold, raw: Bronze) -> dict[str, Callable[[], DataFrame]]:
+def quality_checks(silver: Silver, gold: Gold, raw: Bronze, as_of=DEFAULT_AS_OF) -> dict[str, Callable[[], DataFrame]]:
     """Every data-quality check of one build, by name."""
     return {
         "check_customer_keys": lambda: Q.check_key(silver.customers, "cust_id"),
@@ -257,7 +262,7 @@ def quality_checks(silver: Silver, gold: Gold, raw: Bronze) -> dict[str, Callabl
         "check_zero_dates": lambda: Q.check_zero_dates(raw.sales),
         "check_int_dates": lambda: Q.check_int_dates(raw.sales),
         "check_ship_after_order": lambda: Q.check_ship_after_order(silver.sales),
-        "check_birthdates": lambda: Q.check_birthdates(raw.demographics),
+        "check_birthdates": lambda: Q.check_birthdates(raw.demographics, as_of),
         "check_measures": lambda: Q.check_measures(raw.sales),
         "check_erp_duplicate_ids": lambda: Q.check_erp_duplicate_ids(silver.demographics, silver.locations),
         "check_orphan_sales": lambda: Q.check_orphan_sales(silver.sales, gold.customers, gold.products),
@@ -272,8 +277,8 @@ def quality_check_run(spark: SparkSession, bronze: Bronze, root: str, as_of=DEFA
     silver = wh.silver(run_id)
     write_gold(wh, run_id, silver)
     gold = wh.gold(run_id)
-    rows = [(name, wh.write(run_id, "quality", name, check()))
-            for name, check in quality_checks(silver, gold, bronze).items()]
+    rows = [(name, wh.write(run_id, "quality", name, check))
+            for name, check in quality_checks(silver, gold, bronze, as_of).items()]
     wh.commit(run_id, ["silver", "gold", "quality"])
     return _result(rows, ["check_name", "violations"], spark)
 
@@ -289,54 +294,11 @@ def ingest_sales_quarantine(spark: SparkSession, csv_path: str, root: str) -> Da
     run_id = wh.new_run_id()
     # Parse the extract once into a staging table of this run; both outputs read it.
     wh.write(run_id, "staging", "crm_sales_details",
-             split_typed(numbered_lines(spark, csv_path), "crm_sales_details"))
+             lambda: split_typed(numbered_lines(spark, csv_path), "crm_sales_details"))
     parsed = wh.read("staging", "crm_sales_details", run_id)
     cols = [f for f in parsed.columns if f not in ("line_number", "raw_line", "reason")]
     wh.write(run_id, "quarantine", "crm_sales_details",
-             parsed.where(F.col("reason").isNotNull()).select("line_number", "raw_line", "reason"))
-    wh.write(run_id, "bronze", "crm_sales_details", parsed.where(F.col("reason").isNull()).select(*cols))
-    wh.commit(run_id, ["quarantine", "bronze_sales"])
+             lambda: parsed.where(F.col("reason").isNotNull()).select("line_number", "raw_line", "reason"))
+    wh.write(run_id, "bronze", "crm_sales_details", lambda: parsed.where(F.col("reason").isNull()).select(*cols))
+    wh.commit(run_id, ["quarantine", "bronze.crm_sales_details"])
     return wh.read("quarantine", "crm_sales_details", run_id).select("line_number", "raw_line")
-
-
-# Reference SQL (DuckDB) for what the jobs report, over the bronze tables.
-
-def _counts_sql(label: str, tables: list[tuple[str, str]], ctes: str = "") -> str:
-    body = "\nUNION ALL ".join(f"SELECT '{name}' AS {label}, count(*) AS row_count FROM {src}"
-                               for name, src in tables)
-    return ctes + body
-
-
-LOAD_SILVER_SQL = _counts_sql("table_name", [
-    ("crm_cust_info", "silver_customers"), ("crm_prd_info", "silver_products"),
-    ("crm_sales_details", "silver_sales"), ("erp_px_cat_g1v2", "silver_categories"),
-    ("erp_cust_az12", "silver_demographics"), ("erp_loc_a101", "silver_locations")], f"WITH {SILVER_CTES}\n")
-
-PUBLISH_GOLD_SQL = _counts_sql("table_name", [(t, t) for t in GOLD_TABLES], GOLD_CTES)
-
-def _subquery(sql: str) -> str:
-    """A report's SQL without the shared gold CTEs; its own CTEs become a nested WITH."""
-    body = sql.replace(GOLD_CTES, "").strip()
-    return "WITH " + body[1:] if body.startswith(",") else body
-
-
-REPORT_REFRESH_SQL = GOLD_CTES + "\nUNION ALL ".join(
-    f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({_subquery(sql)})) AS row_count"
-    for name, sql in R.REPORT_SQL.items())
-
-_CHECKS = ["check_customer_keys", "check_product_ids", "check_customer_padding", "check_product_padding",
-           "check_category_padding", "check_product_cost", "check_product_dates", "check_zero_dates",
-           "check_int_dates", "check_ship_after_order", "check_birthdates", "check_measures",
-           "check_erp_duplicate_ids", "check_orphan_sales"]
-
-
-def _body(sql: str) -> str:
-    for prefix in (GOLD_CTES, f"WITH {SILVER_CTES}\n"):
-        if sql.startswith(prefix):
-            return sql[len(prefix):]
-    return sql
-
-
-QUALITY_CHECK_RUN_SQL = GOLD_CTES + "\nUNION ALL ".join(
-    f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({_body(getattr(Q, name.upper() + '_SQL'))})) AS violations"
-    for name in _CHECKS)

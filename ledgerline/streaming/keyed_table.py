@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()),
-                                 T.StructField("version", T.LongType())])
+                                 T.StructField("version", T.LongType()),
+                                 T.StructField("stream", T.StringType()),
+                                 T.StructField("batch", T.LongType())])
 
 
 def bucket_of(key: str, buckets: int):
@@ -40,16 +42,9 @@ class KeyedTable:
     def manifest(self) -> DataFrame:
         return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest")
 
-    def _versions(self, batch_id: int | None = None) -> tuple[dict[int, int], bool]:
-        """Newest committed version per bucket (before ``batch_id`` if given), and
-        whether ``batch_id`` itself is committed.  At most ``buckets`` rows reach the driver."""
-        v = F.col("version")
-        older = v < batch_id if batch_id is not None else F.lit(True)
-        this = v == batch_id if batch_id is not None else F.lit(False)
-        rows = (self.manifest().groupBy("bucket")
-                .agg(F.max(F.when(older, v)).alias("base"), F.max(this.cast("int")).alias("done")).collect())
-        return ({r["bucket"]: r["base"] for r in rows if r["base"] is not None},
-                any(r["done"] for r in rows))
+    def _versions(self) -> dict[int, int]:
+        """Newest committed version per bucket; at most ``buckets`` rows reach the driver."""
+        return {r["bucket"]: r["version"] for r in self.manifest().groupBy("bucket").agg(F.max("version").alias("version")).collect()}
 
     def _read_versions(self, versions: dict[int, int]) -> DataFrame:
         if not versions:
@@ -59,25 +54,29 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self._read_versions(self._versions()[0])
+        return self._read_versions(self._versions())
 
-    def merge(self, batch: DataFrame, batch_id: int,
-              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, batch: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame],
+              stream: str = "") -> None:
         """Merge ``batch`` into the buckets it touches with ``combine(current, batch)``.
 
-        ``combine`` must keep at least one row for every key of ``batch``, so
-        every touched bucket gets a non-empty new version.
+        A batch is known by its ``stream`` (say, the checkpoint folder) and its
+        number there; one that was committed before a restart is skipped, and a
+        new stream into the same table starts afresh.  ``combine`` must keep at
+        least one row for every key of ``batch``, so every touched bucket gets a
+        non-empty new version.
         """
-        versions, done = self._versions(batch_id)
-        if done:
-            return  # committed before a restart
+        if self.manifest().where((F.col("stream") == stream) & (F.col("batch") == batch_id)).limit(1).count():
+            return
         # The touched bucket ids: at most ``buckets`` values.
         touched = sorted(r[0] for r in batch.select(bucket_of(self.key, self.buckets)).distinct().collect())
         if not touched:
             return
+        versions = self._versions()
+        version = max(versions.values(), default=-1) + 1
         current = self._read_versions({b: v for b, v in versions.items() if b in touched})
         merged = combine(current, batch.select(*self.schema.fieldNames()))
         (merged.select(*self.schema.fieldNames(), bucket_of(self.key, self.buckets).alias("bucket"))
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/version={batch_id}"))
-        self.spark.createDataFrame([(b, batch_id) for b in touched], _MANIFEST_SCHEMA) \
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/version={version}"))
+        self.spark.createDataFrame([(b, version, stream, batch_id) for b in touched], _MANIFEST_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")

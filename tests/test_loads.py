@@ -93,7 +93,7 @@ def test_quarantine_sets_aside_bad_lines_with_their_numbers(spark, tmp_path):
     out = W.ingest_sales_quarantine(spark, path, str(tmp_path / "wh"))
     assert sorted((r.line_number, r.raw_line) for r in out.collect()) == [(n, lines[n - 1]) for n in (3, 6, 7, 9)]
     wh = W.Warehouse(spark, str(tmp_path / "wh"))
-    good = wh.read("bronze", "crm_sales_details", wh.latest_run("bronze_sales"))
+    good = wh.read("bronze", "crm_sales_details")
     assert good.count() == 4
 
 
@@ -107,3 +107,11 @@ def test_numbered_lines_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", prev)
     assert len(rows) == 20000 and all(r.raw_line == f"line {r.line_number:06d}" for r in rows)
+
+
+def test_a_missing_extract_leaves_one_failed_audit_row(spark, tmp_path):
+    import pytest
+    with pytest.raises(Exception, match="crm_cust_info"):
+        W.load_bronze(spark, str(tmp_path / "nowhere"), str(tmp_path / "wh"))
+    rows = W.Warehouse(spark, str(tmp_path / "wh")).audit().collect()
+    assert [(r.table_name, r.status) for r in rows] == [("crm_cust_info", "failed")] and "nowhere" in rows[0].error

@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import catalog
 from ledgerline.functions import cleanse as C
-from ledgerline.plans import analytics as A
 from ledgerline.plans import exploration as X
-from ledgerline.plans.silver import SILVER_CTES
+from ledgerline.sources.tables import read_bronze
+from ledgerline.plans.silver import build_silver
 from tests.conftest import duck
 
 
@@ -39,14 +39,18 @@ def test_int_dates_match_the_calendar(spark, values):
 def test_approximate_queries_on_the_tables(spark, sf_odd):
     con = duck(sf_odd)
     rows = catalog.approx_monthly_customers(spark, sf_odd).collect()
-    exact = dict(con.execute(
-        f"WITH {SILVER_CTES} SELECT CAST(date_trunc('month', sls_order_dt) AS DATE), count(DISTINCT sls_cust_id) "
-        "FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL GROUP BY 1").fetchall())
+    lines = build_silver(read_bronze(spark, sf_odd)).sales.select("sls_ord_num", "sls_order_dt", "sls_cust_id", "sls_sales").collect()
+    buyers, orders = defaultdict(set), defaultdict(list)
+    for r in lines:
+        if r.sls_order_dt and r.sls_cust_id is not None:
+            buyers[r.sls_order_dt.replace(day=1)].add(r.sls_cust_id)
+        if r.sls_ord_num is not None and r.sls_sales is not None:
+            orders[r.sls_ord_num].append(r.sls_sales)
+    exact = {month: len(ids) for month, ids in buyers.items()}
     assert {r.order_month for r in rows} == set(exact)
     assert all(abs(r.approx_customers - exact[r.order_month]) <= 0.05 * exact[r.order_month] for r in rows)
 
-    values = sorted(v for (v,) in con.execute(
-        f"SELECT total_sales FROM ({A.ORDER_SUMMARY_SQL}) WHERE total_sales IS NOT NULL").fetchall())
+    values = sorted(map(sum, orders.values()))
     n = len(values)
     for r in catalog.approx_order_value_quantiles(spark, sf_odd).collect():
         below = sum(v < r.value for v in values)
@@ -62,10 +66,9 @@ def test_approximate_queries_on_the_tables(spark, sf_odd):
 
 
 def test_sample_keeps_about_one_percent_of_every_category(spark, sf_odd):
-    from ledgerline.plans.gold import GOLD_CTES
     sample = Counter(r.category for r in catalog.sales_sample_by_category(spark, sf_odd).collect())
-    strata = dict(duck(sf_odd).execute(GOLD_CTES + "SELECT p.category, count(*) FROM fact_sales f "
-                                       "LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1").fetchall())
+    lines = catalog.gold_from(spark, sf_odd).lines(product_cols=["category"])
+    strata = {r.category: r["count"] for r in lines.groupBy("category").count().collect()}
     assert set(sample) <= set(strata)
     for cat, m in strata.items():
         assert abs(sample.get(cat, 0) - 0.01 * m) <= 4 * math.sqrt(0.01 * m) + 3
@@ -102,11 +105,9 @@ def test_clusters_recover_well_separated_groups(spark):
 
 
 def test_customer_clusters_cover_every_customer_once(spark, sf_small):
-    from ledgerline.plans.gold import GOLD_CTES
     rows = catalog.customer_clusters(spark, sf_small).collect()
     ids = [r.customer_id for r in rows]
-    expected = duck(sf_small).execute(GOLD_CTES + "SELECT count(DISTINCT c.customer_id) FROM fact_sales f "
-                                      "JOIN dim_customers c ON f.customer_key = c.customer_key "
-                                      "WHERE f.order_date IS NOT NULL").fetchall()[0][0]
+    lines = catalog.gold_from(spark, sf_small).lines(customer_cols=["customer_id"])
+    expected = lines.where("order_date IS NOT NULL AND customer_id IS NOT NULL").select("customer_id").distinct().count()
     assert len(ids) == len(set(ids)) == expected
     assert {r.cluster for r in rows} <= set(range(4))
