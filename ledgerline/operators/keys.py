@@ -2,7 +2,7 @@
 
 A global ``row_number()`` or ``rank()`` over the whole table runs in one
 task.  Here the order column is cut into value ranges at approximate
-quantiles (computed once and frozen as literals), rows are numbered inside
+quantiles (computed once and frozen as a literal), rows are numbered inside
 their range with a window partitioned by range, and each range adds the
 exact number of rows in the ranges before it, looked up in a broadcast table
 with one row per range.  The result is exact whatever the cut points are;
@@ -35,39 +35,32 @@ def _cut_points(df: DataFrame, cols: list[str], ranges: int) -> list[list[float]
     return [sorted(set(row[c] or [])) for c in cols]
 
 
-def _range_of(c: Column, points: list[float], lo: int = 0, hi: int | None = None) -> Column:
-    """Index of the range holding ``c``: a balanced CASE tree over the cut points."""
-    if hi is None:
-        hi = len(points)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(c.cast("double") <= F.lit(points[mid]), _range_of(c, points, lo, mid)) \
-            .otherwise(_range_of(c, points, mid + 1, hi))
+def _range_id(value: Column, points: list[float]) -> Column:
+    """How many cut points lie below ``value``; NULLs come after all ranges.
 
-
-def _range_id(col: str, points: list[float], descending: bool) -> Column:
-    rid = _range_of(F.col(col), points)
-    if descending:
-        rid = F.lit(len(points)) - rid
-    # NULLs sort last in either direction.
-    return F.when(F.col(col).isNull(), F.lit(len(points) + 1)).otherwise(rid)
+    A binary search in one literal array, so the expression stays as small for
+    thousands of ranges as for a few.
+    """
+    if not points:
+        return F.when(value.isNull(), 1).otherwise(0)
+    cuts = F.split(F.lit(",".join(map(repr, points))), ",").cast("array<double>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(points).bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get(cuts, at + step - 1) < value.cast("double"), step).otherwise(0))
+    return F.when(value.isNull(), len(points) + 1).otherwise(below)
 
 
-def _offsets(ranged: DataFrame, range_cols: list[str]) -> DataFrame:
-    """Per (ordering, range): rows in earlier ranges of that ordering, and the total.
+def _offsets(counts: DataFrame) -> DataFrame:
+    """Per ordering and range: rows in the ordering's earlier ranges, and its total.
 
-    All orderings are counted in one aggregation over stacked range ids;
-    the result has one row per range and ordering.
+    ``counts`` holds ``_spec`` (the ordering), the range and ``count``.
     """
-    stacked = ranged.select(F.explode(F.array(*[F.struct(F.lit(i).alias("_spec"), F.col(c).alias(_BUCKET))
-                                                for i, c in enumerate(range_cols)])).alias("_s"))
-    counts = stacked.groupBy("_s._spec", f"_s.{_BUCKET}").count()
+    per_range = counts.groupBy("_spec", _BUCKET).agg(F.sum("count").alias("count"))
     # One row per range: windows over it are small by construction.
     before = Window.partitionBy("_spec").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("_spec", _BUCKET,
-                         F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_OFFSET),
-                         F.sum("count").over(Window.partitionBy("_spec")).alias(_TOTAL))
+    return per_range.select("_spec", _BUCKET,
+                            F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_OFFSET),
+                            F.sum("count").over(Window.partitionBy("_spec")).alias(_TOTAL))
 
 
 def dense_key(df: DataFrame, order: str, name: str, *, ranges: int | None = None,
@@ -81,10 +74,10 @@ def dense_key(df: DataFrame, order: str, name: str, *, ranges: int | None = None
     """
     ranges = ranges or _range_count(df)
     (points,) = _cut_points(cut_source if cut_source is not None else df, [order], ranges)
-    ranged = df.withColumn(_BUCKET, _range_id(order, points, False))
+    ranged = df.withColumn(_BUCKET, _range_id(F.col(order), points))
     w = Window.partitionBy(_BUCKET).orderBy(F.col(order).asc_nulls_last())
     numbered = ranged.withColumn("_rn", F.row_number().over(w))
-    offsets = _offsets(ranged, [_BUCKET]).drop("_spec", _TOTAL)
+    offsets = _offsets(ranged.select(F.lit(0).alias("_spec"), _BUCKET, F.lit(1).alias("count"))).drop("_spec", _TOTAL)
     out = numbered.join(F.broadcast(offsets), _BUCKET)
     return out.withColumn(name, (F.col(_OFFSET) + F.col("_rn")).cast("long")).select(name, *df.columns)
 
@@ -96,26 +89,25 @@ def count_beyond(df: DataFrame, specs: list[tuple[str, str, bool]], *, total: st
     Optionally add the row count as ``total``.  Rows with a NULL value count
     after all others.
 
-    One quantile pass serves every column, and one aggregation counts the
-    rows per range of every column; each column then needs one window
-    partitioned by its own ranges.
+    Rows are first counted per distinct value, so a value that many rows share
+    is one row in the running sums; these are then joined back to the rows.
     """
     ranges = ranges or _range_count(df)
-    cols = [c for c, _, _ in specs]
-    points = _cut_points(df, cols, ranges)
-    range_cols = [f"_rid{i}" for i in range(len(specs))]
-    ranged = df
-    for (c, _, desc), pts, rc in zip(specs, points, range_cols):
-        ranged = ranged.withColumn(rc, _range_id(c, pts, desc))
-    offsets = F.broadcast(_offsets(ranged, range_cols))
-    out = ranged
-    for i, ((c, name, desc), rc) in enumerate(zip(specs, range_cols)):
-        o = F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last()
-        out = out.withColumn("_rk", F.rank().over(Window.partitionBy(rc).orderBy(o)))
-        off = offsets.where(F.col("_spec") == i).select(F.col(_BUCKET).alias(rc), F.col(_OFFSET).alias("_off"),
-                                                         F.col(_TOTAL).alias("_tot"))
-        out = out.join(off, rc).withColumn(name, (F.col("_off") + F.col("_rk") - 1).cast("long"))
-        if total and i == 0:
-            out = out.withColumn(total, F.col("_tot"))
-        out = out.drop("_rk", "_off", "_tot")
-    return out.drop(*range_cols)
+    # Descending columns are negated, so that every ordering ascends.
+    signed = {f"_v{i}": (-F.col(c) if desc else F.col(c)).cast("double") for i, (c, _, desc) in enumerate(specs)}
+    values = df.select(*[v.alias(n) for n, v in signed.items()])
+    points = _cut_points(values, list(signed), ranges)
+    counts = (values.select(F.explode(F.array(*[F.struct(F.lit(i).alias("_spec"), F.col(n).alias("_value"))
+                                                for i, n in enumerate(signed)])).alias("_s"))
+              .groupBy("_s._spec", "_s._value").count())
+    range_id = F.coalesce(*[F.when(F.col("_spec") == i, _range_id(F.col("_value"), p)) for i, p in enumerate(points)])
+    ranged = counts.withColumn(_BUCKET, range_id)
+    before = Window.partitionBy("_spec", _BUCKET).orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
+    beyond = (ranged.withColumn("_within", F.coalesce(F.sum("count").over(before), F.lit(0)))
+              .join(F.broadcast(_offsets(ranged)), ["_spec", _BUCKET]))
+    out = df
+    for i, ((_, name, _), value) in enumerate(zip(specs, signed.values())):
+        totals = [F.col(_TOTAL).alias(total)] if total and i == 0 else []
+        mine = beyond.where(F.col("_spec") == i).select("_value", (F.col(_OFFSET) + F.col("_within")).alias(name), *totals)
+        out = out.join(mine, value.eqNullSafe(F.col("_value"))).drop("_value")
+    return out

@@ -26,31 +26,17 @@ def hot_keys(df: DataFrame, keys: list[str], min_share: float = 0.01, fraction:
     """Per key column: the values estimated to hold at least ``min_share`` of
     the rows with a non-NULL value there, with their share.
 
-    One seeded sample serves every column: a count of it, then one
-    aggregation over the key columns stacked as (column, value) pairs.  At
-    most ``1 / min_share`` values per column can qualify, so what reaches
-    the driver is bounded by the parameter, not by the data.
+    One pass over a seeded sample serves every column.  At most
+    ``1 / min_share`` values per column can qualify, so what reaches the
+    driver is bounded by the parameter, not by the data.
     """
-    sample = df.select(*keys).sample(False, fraction, seed)
-    totals = sample.agg(*[F.count(k).alias(k) for k in keys]).first()
-    out: dict[str, dict] = {k: {} for k in keys}
-    live = [k for k in keys if totals[k]]
-    if not live:
-        return out
-    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(k).cast("string").alias("v"),
-                                         F.col(k).isNull().alias("z")) for i, k in enumerate(live)]))
-    counts = (sample.select(pairs.alias("p")).where(~F.col("p.z"))
-              .groupBy("p.c", "p.v").count())
-    threshold = F.element_at(F.array(*[F.lit(min_share * totals[k]) for k in live]), F.col("c") + 1)
-    for r in counts.where(F.col("count") >= threshold).collect():
-        k = live[r["c"]]
-        out[k][r["v"]] = r["count"] / totals[k]
-    # Values were compared as text; give them back their column's type.
-    types = dict(df.select(*keys).dtypes)
-    for k in live:
-        if types[k] in ("bigint", "int", "smallint", "tinyint"):
-            out[k] = {int(v): share for v, share in out[k].items()}
-    return out
+    most = math.ceil(1 / min_share)
+    top = [F.call_function("approx_top_k", F.col(k), F.lit(most + 1), F.lit(100 * most)).alias(f"top{i}")
+           for i, k in enumerate(keys)]
+    found = df.select(*keys).sample(False, fraction, seed).agg(*[F.count(k).alias(f"n{i}") for i, k in enumerate(keys)], *top).first()
+    return {k: {t["item"]: t["count"] / found[f"n{i}"] for t in found[f"top{i}"] or []
+                if t["item"] is not None and t["count"] >= min_share * found[f"n{i}"]}
+            for i, k in enumerate(keys)}
 
 
 def salt_counts(hot: dict, partitions: int) -> dict:
@@ -59,15 +45,16 @@ def salt_counts(hot: dict, partitions: int) -> dict:
 
 
 def left_join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     salts: dict) -> tuple[DataFrame, DataFrame, Column]:
+                     salts: dict, spread_by: list[str] | None = None) -> tuple[DataFrame, DataFrame, Column]:
     """Prepare ``left LEFT JOIN right ON left_key = right_key`` with hot keys salted.
 
     Returns the salted left and right frames and the join condition.  Rows with
     a NULL key match nothing and are spread freely.  The same join runs whether
-    or not any key is hot.
+    or not any key is hot.  Salts come from the left columns ``spread_by`` (all,
+    if not given), so a few varied ones keep the others out of the scan.
     """
     lk, rk = F.col(left_key), F.col(right_key)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
 
     def salts_of(key: Column, kind) -> Column:
         if not salts:

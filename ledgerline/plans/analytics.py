@@ -32,7 +32,7 @@ def customer_report(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     """
     as_of = as_date(as_of)
     lines = (gold.lines(customer_cols=["customer_id"])
-             .where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull()))
+             .where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()))
     per = lines.groupBy("customer_id").agg(
         F.countDistinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
@@ -40,7 +40,7 @@ def customer_report(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    who = gold.customers.groupBy("customer_id").agg(
+    who = gold.customers_with("customer_id", "customer_number", "first_name", "last_name", "country").groupBy("customer_id").agg(
         F.max("customer_number").alias("customer_number"),
         F.max(F.struct("first_name", "last_name")).alias("_name"),
         F.max("country").alias("country"))
@@ -64,8 +64,8 @@ def product_report(gold: Gold) -> DataFrame:
     and the name, category and cost come from the dimension grouped by
     product number.
     """
-    lines = (gold.lines(product_cols=["product_number"])
-             .where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull()))
+    lines = (gold.lines(customer_cols=["customer_key"], product_cols=["product_number"])
+             .where(F.col("order_date").isNotNull() & F.col("product_number").isNotNull()))
     per = lines.groupBy("product_number").agg(
         F.countDistinct("order_number").alias("total_orders"),
         F.countDistinct("customer_key").alias("total_customers"),
@@ -74,7 +74,7 @@ def product_report(gold: Gold) -> DataFrame:
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
     )
-    what = gold.products.groupBy("product_number").agg(
+    what = gold.products_with("product_number", "product_name", "category", "cost").groupBy("product_number").agg(
         F.max(F.struct("product_name", "category", "cost")).alias("_p"))
     qty = F.col("total_quantity")
     return per.join(what, "product_number").select(
@@ -110,15 +110,15 @@ def order_value_by_month(orders: DataFrame) -> DataFrame:
 
 
 def _active_months(gold: Gold) -> DataFrame:
-    """Distinct (customer_id, month) pairs of dated lines of matched customers."""
+    """(customer_id, month) of each dated line of matched customers."""
     return (gold.lines(customer_cols=["customer_id"])
-            .where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
-            .select("customer_id", month_start("order_date").alias("month")).distinct())
+            .where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+            .select("customer_id", month_start("order_date").alias("month")))
 
 
 def cohort_retention(gold: Gold) -> DataFrame:
     """Customers by month of first order, counted as active in each later month."""
-    active = _active_months(gold)
+    active = _active_months(gold).distinct()
     # At most one row per customer and month, so the per-customer window is small.
     active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     counts = (active.groupBy("cohort_month", "month")
@@ -141,7 +141,7 @@ def new_customers_by_month(gold: Gold) -> DataFrame:
 def rfm_table(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Recency in days, distinct orders and total spend per matched customer with dated lines."""
     return (gold.lines(customer_cols=["customer_id"])
-            .where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+            .where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
             .groupBy("customer_id").agg(
                 F.datediff(F.lit(as_date(as_of)), F.max("order_date")).alias("recency_days"),
                 F.countDistinct("order_number").alias("frequency"),
@@ -263,5 +263,3 @@ def order_basket_size(silver_sales: DataFrame) -> DataFrame:
               .agg(month_start(F.min("sls_order_dt")).alias("order_month"),
                    F.countDistinct("sls_prd_key").alias("basket_size")))
     return orders.groupBy("order_month", "basket_size").agg(F.count(F.lit(1)).alias("orders"))
-
-

@@ -20,22 +20,26 @@ from ledgerline.operators.versions import validity_end
 from ledgerline.sources.tables import Bronze, LazyTables, _table
 
 
-def silver_customers(customers: DataFrame) -> DataFrame:
+def silver_customers(customers: DataFrame, through: str = "cust_gndr") -> DataFrame:
     """Newest record per customer id, names trimmed, codes decoded.
 
     A NULL creation date counts as the newest; rows without an id are
     dropped.  Records are cleaned first, so ties between records of the
     same date are broken on cleaned values, exactly as the streaming upsert
     breaks them.
+
+    Ties are broken from left to right, so the columns after ``through`` can be
+    left out (but for the creation date) without changing the others.
     """
-    cleaned = customers.select(
-        "cust_id", "cust_key",
-        C.strip_spaces("cust_firstname").alias("cust_firstname"),
-        C.strip_spaces("cust_lastname").alias("cust_lastname"),
-        C.marital_status("cust_marital_status").alias("cust_marital_status"),
-        C.crm_gender("cust_gndr").alias("cust_gndr"),
-        "cust_create_date",
-    )
+    columns = {
+        "cust_id": F.col("cust_id"), "cust_key": F.col("cust_key"),
+        "cust_firstname": C.strip_spaces("cust_firstname"),
+        "cust_lastname": C.strip_spaces("cust_lastname"),
+        "cust_marital_status": C.marital_status("cust_marital_status"),
+        "cust_gndr": C.crm_gender("cust_gndr"),
+    }
+    kept = list(columns)[: list(columns).index(through) + 1]
+    cleaned = customers.select(*[columns[c].alias(c) for c in kept], "cust_create_date")
     return latest_per_key(cleaned, ["cust_id"], "cust_create_date", nulls_newest=True)
 
 
@@ -151,7 +155,3 @@ def build_silver(bronze: Bronze, as_of: dt.date | str = DEFAULT_AS_OF) -> Silver
         lambda: silver_demographics(bronze.demographics, as_of),
         lambda: silver_locations(bronze.locations, as_of),
     )
-
-
-# views under their own names.  Used as an independent check of the Spark code.
-# Where several customer records tie, both sides keep the greatest cleaned values (NULL lowest).
