@@ -2,7 +2,7 @@
 
 Storage layout under one root folder (a shared file system or object store):
 
-``runs/<run_id>/<layer>/<table>/``
+``<layer>/<table>/run_id=<run_id>/``
     Parquet files of one table as written by one run.  A run never writes
     into another run's folder, so a failed or stopped run leaves every
     earlier table untouched.
@@ -10,6 +10,9 @@ Storage layout under one root folder (a shared file system or object store):
     Append-only Parquet log with one row per (run, layer) that finished.
     Appending it is the publish step: readers resolve each layer to the
     newest committed run, so all tables of a run become visible together.
+    The gold tables can also be read in SQL, as ``gold.dim_customers``,
+    ``gold.dim_products`` and ``gold.fact_sales``; these views look the run up
+    in this log too, so they switch together.
 ``_audit/``
     Append-only Parquet log with one row per table attempted: rows written,
     seconds taken, status and error.
@@ -36,7 +39,7 @@ from ledgerline.plans.gold import (SALES_JOIN_KEYS, Gold, dim_customers, dim_pro
                                    fact_sales)
 from ledgerline.plans.silver import Silver, build_silver
 from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed
-from ledgerline.sources.tables import BRONZE_SCHEMAS, BRONZE_TABLES, Bronze, conform
+from ledgerline.sources.tables import BRONZE_SCHEMAS, BRONZE_TABLES, GOLD_SCHEMAS, SILVER_SCHEMAS, Bronze, conform
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("layer", T.StringType()),
@@ -48,7 +51,6 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("layer", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
-GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 
 
 class Warehouse:
@@ -67,7 +69,7 @@ class Warehouse:
         return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
     def table_path(self, run_id: str, layer: str, table: str) -> str:
-        return f"{self.root}/runs/{run_id}/{layer}/{table}"
+        return f"{self.root}/{layer}/{table}/run_id={run_id}"
 
     def _append(self, folder: str, rows: list[tuple], schema: T.StructType) -> None:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
@@ -108,6 +110,15 @@ class Warehouse:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self._append("_commits", [(run_id, layer, now) for layer in layers], COMMIT_SCHEMA)
 
+    def commit_gold(self, run_id: str, layers: Iterable[str] = ("gold",)) -> None:
+        """Publish a run that holds gold, and let SQL read the gold tables by name."""
+        self.commit(run_id, layers)
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS gold")
+        for table, schema in GOLD_SCHEMAS.items():
+            self.spark.sql(f"""
+                CREATE OR REPLACE VIEW gold.{table} AS SELECT {", ".join(schema.names)} FROM parquet.`{self.root}/gold/{table}`
+                WHERE run_id = (SELECT max_by(run_id, struct(committed_at, run_id)) FROM parquet.`{self.root}/_commits` WHERE layer = 'gold')""")
+
     # --- reading ------------------------------------------------------------
     def latest_run(self, layer: str, table: str | None = None) -> str | None:
         """The newest committed run holding ``layer``, or ``table`` of it (the commit log is tiny).
@@ -154,20 +165,22 @@ def write_bronze(wh: Warehouse, run_id: str, source_dir: str) -> list[tuple]:
 
 def write_silver(wh: Warehouse, run_id: str, bronze: Bronze, as_of=DEFAULT_AS_OF) -> list[tuple]:
     silver = build_silver(bronze, as_of)
-    return [(t, wh.write(run_id, "silver", t, lambda name=name: silver.get(name))) for t, name in zip(BRONZE_TABLES, Silver.NAMES)]
+    return [(t, wh.write(run_id, "silver", t, lambda t=t, name=name: conform(silver.get(name), SILVER_SCHEMAS[t])))
+            for t, name in zip(BRONZE_TABLES, Silver.NAMES)]
 
 
 def write_gold(wh: Warehouse, run_id: str, silver: Silver) -> list[tuple]:
     """Write both dimensions, then the fact from the dimensions as written,
     so every key in the fact exists in this run's dimensions."""
-    out = [("dim_customers", wh.write(run_id, "gold", "dim_customers",
-                                      lambda: dim_customers(silver.customers, silver.demographics, silver.locations))),
-           ("dim_products", wh.write(run_id, "gold", "dim_products",
-                                     lambda: dim_products(silver.products, silver.categories)))]
-    out.append(("fact_sales", wh.write(run_id, "gold", "fact_sales", lambda: fact_sales(
-        silver.sales, wh.read("gold", "dim_customers", run_id), wh.read("gold", "dim_products", run_id),
-        hot_keys(silver.sales, SALES_JOIN_KEYS)))))
-    return out
+    tables = {
+        "dim_customers": lambda: dim_customers(silver.customers, silver.demographics, silver.locations),
+        "dim_products": lambda: dim_products(silver.products, silver.categories),
+        "fact_sales": lambda: fact_sales(
+            silver.sales, wh.read("gold", "dim_customers", run_id), wh.read("gold", "dim_products", run_id),
+            hot_keys(silver.sales, SALES_JOIN_KEYS)),
+    }
+    return [(t, wh.write(run_id, "gold", t, lambda t=t, build=build: conform(build(), GOLD_SCHEMAS[t])))
+            for t, build in tables.items()]
 
 # --- jobs -------------------------------------------------------------------------
 
@@ -195,7 +208,7 @@ def publish_gold(spark: SparkSession, silver: Silver, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     run_id = wh.new_run_id()
     rows = write_gold(wh, run_id, silver)
-    wh.commit(run_id, ["gold"])
+    wh.commit_gold(run_id)
     return _result(rows, ["table_name", "row_count"], spark)
 
 
@@ -212,7 +225,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of=DEF
     bronze_rows = write_bronze(wh, run_id, source_dir)
     silver_rows = write_silver(wh, run_id, wh.bronze(run_id), as_of)
     gold_rows = write_gold(wh, run_id, wh.silver(run_id))
-    wh.commit(run_id, ["bronze", "silver", "gold"])
+    wh.commit_gold(run_id, ["bronze", "silver", "gold"])
     rows = ([("bronze", t, n, "ok") for t, n in bronze_rows] + [("silver", t, n, "ok") for t, n in silver_rows]
             + [("gold", t, n, "ok") for t, n in gold_rows])
     schema = T.StructType([T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -235,7 +248,7 @@ def _materialized_gold(spark: SparkSession, silver: Silver, root: str) -> tuple[
     wh = Warehouse(spark, root)
     run_id = wh.new_run_id()
     write_gold(wh, run_id, silver)
-    wh.commit(run_id, ["gold"])
+    wh.commit_gold(run_id)
     return wh, run_id, wh.gold(run_id)
 
 
@@ -279,7 +292,7 @@ def quality_check_run(spark: SparkSession, bronze: Bronze, root: str, as_of=DEFA
     gold = wh.gold(run_id)
     rows = [(name, wh.write(run_id, "quality", name, check))
             for name, check in quality_checks(silver, gold, bronze, as_of).items()]
-    wh.commit(run_id, ["silver", "gold", "quality"])
+    wh.commit_gold(run_id, ["silver", "gold", "quality"])
     return _result(rows, ["check_name", "violations"], spark)
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the six bronze tables and readers for them.
+"""Declared schemas of the stored tables and readers for the bronze ones.
 
 Schemas are fixed, never inferred: every column is nullable, ids are 64-bit,
 raw sales dates are ``yyyymmdd`` integers, amounts are doubles and the
@@ -37,6 +37,32 @@ BRONZE_SCHEMAS: dict[str, T.StructType] = {
     "erp_loc_a101": _schema([("cid", S), ("cntry", S)]),
 }
 
+_LOADED = ("dwh_create_date", DT)
+SILVER_SCHEMAS: dict[str, T.StructType] = {
+    "crm_cust_info": BRONZE_SCHEMAS["crm_cust_info"],
+    "crm_prd_info": _schema([
+        ("prd_id", L), ("cat_id", S), ("prd_key", S), ("prd_nm", S), ("prd_cost", D), ("prd_line", S),
+        ("prd_start_date", DT), ("prd_end_date", DT), _LOADED]),
+    "crm_sales_details": _schema([
+        ("sls_ord_num", S), ("sls_prd_key", S), ("sls_cust_id", L), ("sls_order_dt", DT),
+        ("sls_ship_dt", DT), ("sls_due_dt", DT), ("sls_sales", D), ("sls_quantity", I),
+        ("sls_price", D), _LOADED]),
+    "erp_px_cat_g1v2": _schema([("id", S), ("cat", S), ("subcat", S), ("maintenace", S), _LOADED]),
+    "erp_cust_az12": _schema([("cid", S), ("bdate", S), ("gen", S), _LOADED]),
+    "erp_loc_a101": _schema([("cid", S), ("cntry", S), _LOADED]),
+}
+GOLD_SCHEMAS: dict[str, T.StructType] = {
+    "dim_customers": _schema([
+        ("customer_key", L), ("customer_id", L), ("customer_number", S), ("first_name", S), ("last_name", S),
+        ("country", S), ("marital_status", S), ("gender", S), ("birthday", S), ("create_date", DT)]),
+    "dim_products": _schema([
+        ("product_key", L), ("product_id", L), ("product_number", S), ("product_name", S), ("category_id", S),
+        ("category", S), ("sub_category", S), ("maintenace", S), ("product_line", S), ("cost", D), ("start_date", DT)]),
+    "fact_sales": _schema([
+        ("order_number", S), ("product_key", L), ("customer_key", L), ("order_date", DT), ("shipping_date", DT),
+        ("due_date", DT), ("sales_amount", D), ("quantity", I), ("price", D)]),
+}
+
 # Load order of the bronze layer: CRM customers, products, sales, then ERP.
 BRONZE_TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details",
                  "erp_px_cat_g1v2", "erp_cust_az12", "erp_loc_a101"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import warehouse as W
 from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed
-from ledgerline.sources.tables import BRONZE_TABLES, read_table
+from ledgerline.sources.tables import BRONZE_TABLES, GOLD_SCHEMAS, SILVER_SCHEMAS, read_table
 from tests.helpers import spark_bag
 
 WRITE = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
@@ -77,6 +77,29 @@ def test_every_fact_key_exists_in_its_dimensions(spark, sf_odd, tmp_path):
     assert g.fact.join(g.products, "product_key", "left_anti").where(F.col("product_key").isNotNull()).count() == 0
 
 
+def test_sql_reads_the_gold_tables_of_the_newest_run(spark, sf_odd, tmp_path):
+    from ledgerline.catalog import silver_from
+    silver, root = silver_from(spark, sf_odd), str(tmp_path / "wh")
+    W.publish_gold(spark, silver, root)
+    lines = spark.table("gold.fact_sales").count()
+    assert lines == W.Warehouse(spark, root).gold().fact.count() > 0
+    wh = W.Warehouse(spark, root)
+    W.write_gold(wh, "an unfinished run", silver)
+    assert spark.table("gold.fact_sales").count() == lines
+    assert spark.sql("""SELECT count(*) FROM gold.fact_sales f LEFT ANTI JOIN gold.dim_customers c USING (customer_key)
+                        WHERE customer_key IS NOT NULL""").first()[0] == 0
+
+
+def test_stored_tables_have_their_declared_schemas(spark, sf_odd):
+    from ledgerline.catalog import gold_from, silver_from
+    types = lambda schema: [(f.name, f.dataType) for f in schema]
+    for name, table in silver_from(spark, sf_odd).by_name().items():
+        assert types(table.schema) == types(SILVER_SCHEMAS[name])
+    gold = gold_from(spark, sf_odd)
+    for name, table in (("dim_customers", gold.customers), ("dim_products", gold.products), ("fact_sales", gold.fact)):
+        assert types(table.schema) == types(GOLD_SCHEMAS[name])
+
+
 def test_quarantine_sets_aside_bad_lines_with_their_numbers(spark, tmp_path):
     # Made-up sales lines for the test, some deliberately broken.
     lines = [HEADER, GOOD, 'SO2,P-1,7,2020x101,0,0,1.0,1,1.0', GOOD,
