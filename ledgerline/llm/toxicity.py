@@ -59,11 +59,11 @@ def ngrams(texts: list[str], kept: np.ndarray | None = None) -> tuple[np.ndarray
     return both >> BITS, both & ((1 << BITS) - 1)
 
 
-def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, penalty: float = 1e-3, rare: float = 1 / 300) -> tuple[np.ndarray, float]:
+def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, penalty: float = 1e-2, rare: float = 1 / 300) -> tuple[np.ndarray, float]:
     """Weights by feature, scaling included, and the intercept.
 
     Features seen in fewer than a share ``rare`` of the texts (or 3), or about as common in both classes,
-    get weight 0.
+    get weight 0.  Both classes count alike in total, as toxic texts are few.
     """
     size, y = 1 << BITS, toxic.astype(float)
     if not 0 < y.sum() < len(y):
@@ -82,9 +82,10 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, penalty: float =
     scale = ratio[names]
     weights, bias = np.zeros(len(names)), float(np.log(y.mean() / (1 - y.mean())))
     speed, speed_bias = np.full(len(names), 1e-8), 1e-8
+    importance = np.where(toxic, (1 - y.mean()) / y.mean(), 1)
     for _ in range(steps):
         logit = np.bincount(rows, (weights * scale)[features], len(y)) + bias
-        wrong = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y
+        wrong = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y) * importance
         slope = np.bincount(features, wrong[rows], len(names)) * scale / len(y) + penalty * weights
         speed, speed_bias = speed + slope**2, speed_bias + wrong.mean() ** 2
         weights -= 0.05 * slope / np.sqrt(speed)
