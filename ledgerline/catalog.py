@@ -239,6 +239,22 @@ def sales_cube(spark, base_dir, as_of=DEFAULT_AS_OF):
 def fact_sales_as_of(spark, base_dir, as_of=DEFAULT_AS_OF):
     return A.fact_sales_as_of(silver_sales(spark, base_dir, as_of), silver_products(spark, base_dir, as_of))
 
+
+def product_margin(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.product_margin(silver_sales(spark, base_dir, as_of), silver_products(spark, base_dir, as_of))
+
+
+def product_price_changes(spark, base_dir):
+    return A.product_price_changes(read_table(spark, base_dir, "crm_prd_info"))
+
+
+def sales_reconciliation(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return A.sales_reconciliation(read_table(spark, base_dir, "crm_sales_details"), gold_from(spark, base_dir, as_of))
+
+
+def late_order_arrivals(spark, base_dir):
+    return A.late_order_arrivals(read_table(spark, base_dir, "crm_sales_details"))
+
 # --- approximate, sampled and model-based analytics -------------------------------
 
 

@@ -10,16 +10,19 @@ window.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import (DEFAULT_AS_OF, as_date, month_start,
                                            months_between_calendar)
+from ledgerline.functions.cleanse import product_number
 from ledgerline.operators.keys import count_beyond
 from ledgerline.operators.skew import hot_keys, left_join_salted, salt_counts
 from ledgerline.plans.gold import Gold
 from ledgerline.plans.reports import cost_band, full_name, spending_segment
+from ledgerline.session import work_root
 
 
 def customer_report(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -206,6 +209,11 @@ def sales_cube(gold: Gold) -> DataFrame:
                  F.coalesce(F.sum("n"), F.lit(0)).alias("lines")))
 
 
+def _in_force(day: str) -> Column:
+    """Whether a product version is valid on the given day."""
+    return (F.col("prd_start_date") <= F.col(day)) & (F.col("prd_end_date").isNull() | (F.col("prd_end_date") >= F.col(day)))
+
+
 def fact_sales_as_of(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
     """Sales lines with the product version valid on the order date.
 
@@ -218,9 +226,7 @@ def fact_sales_as_of(silver_sales: DataFrame, silver_products: DataFrame) -> Dat
     partitions = int(silver_sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = salt_counts(hot_keys(silver_sales, ["sls_prd_key"])["sls_prd_key"], partitions)
     left, right, cond = left_join_salted(silver_sales, v, "sls_prd_key", "prd_key", salts)
-    d = F.col("sls_order_dt")
-    cond = cond & (F.col("prd_start_date") <= d) & (F.col("prd_end_date").isNull() | (F.col("prd_end_date") >= d))
-    return left.join(right, cond, "left").select(
+    return left.join(right, cond & _in_force("sls_order_dt"), "left").select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
         F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date"),
         F.col("sls_sales").alias("sales_amount"), "prd_id", "prd_nm", "prd_cost")
@@ -263,3 +269,97 @@ def order_basket_size(silver_sales: DataFrame) -> DataFrame:
               .agg(month_start(F.min("sls_order_dt")).alias("order_month"),
                    F.countDistinct("sls_prd_key").alias("basket_size")))
     return orders.groupBy("order_month", "basket_size").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def product_margin(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """Gross margin per product number and order year, at the cost in force on the order date.
+
+    Lines without an amount, a quantity or a known cost (0 stands for a missing
+    one) count in ``total_sales`` only.  All lines of a product and day share
+    their version, so they are summed before versions are joined, and a
+    best-seller brings one row per day to the join.
+    """
+    usable = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    days = silver_sales.groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.sum("sls_sales").alias("_sales"), F.sum(F.when(usable, F.col("sls_sales"))).alias("_usable_sales"),
+        F.sum(F.when(usable, F.col("sls_quantity"))).alias("_units"))
+    versions = silver_products.select("prd_key", "prd_cost", "prd_start_date", "prd_end_date")
+    costed = days.join(versions, (F.col("sls_prd_key") == F.col("prd_key")) & _in_force("sls_order_dt"), "left")
+    known = F.col("prd_cost") > 0
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    sums = costed.groupBy(F.col("sls_prd_key").alias("product_number"), F.year("sls_order_dt").alias("order_year")).agg(
+        total(F.col("_sales")).alias("total_sales"), total(F.when(known, F.col("_usable_sales"))).alias("costed_sales"),
+        total(F.when(known, F.col("_units") * F.col("prd_cost"))).alias("cost_of_sales"))
+    margin = F.col("costed_sales") - F.col("cost_of_sales")
+    return sums.withColumn("gross_margin", margin).withColumn("margin_pct", F.try_divide(100 * margin, F.col("costed_sales")))
+
+
+def product_price_changes(products: DataFrame) -> DataFrame:
+    """Each version of a product number with its cost against the version before it.
+
+    Takes the raw versions; exact repeats are one version.  A missing cost is 0,
+    and a change is given only between two costs above 0.
+    """
+    versions = products.where(F.col("prd_key").isNotNull()).distinct().select(
+        product_number("prd_key").alias("product_number"), F.col("prd_id").alias("product_id"),
+        F.col("prd_start_date").alias("start_date"), F.coalesce("prd_cost", F.lit(0.0)).alias("cost"))
+    order = Window.partitionBy("product_number").orderBy("start_date", "product_id", "cost")
+    before = F.col("previous_cost")
+    return versions.withColumn("previous_cost", F.lag("cost").over(order)).withColumn(
+        "change_pct", F.when((F.col("cost") > 0) & (before > 0), 100 * (F.col("cost") - before) / before))
+
+
+def sales_reconciliation(sales: DataFrame, gold: Gold) -> DataFrame:
+    """Why the gold fact's total differs from the extract's, in five steps that add up.
+
+    ``sales`` is the raw table and ``gold`` a build from it.  Repaired amounts
+    change the sum; customers and products that stand in their dimension more
+    than once repeat each of their lines.
+    """
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    step = lambda number, lines, amount: F.struct(
+        F.lit(number).alias("step_number"), F.lit(lines).cast("long").alias("lines"), amount.cast("double").alias("sales"))
+    extract = sales.agg(F.count("*").alias("n"), total("sls_sales").alias("s")).select(
+        F.array(step(1, F.col("n"), F.col("s")), step(2, 0, -F.col("s"))).alias("steps"))
+    repeats = lambda rows, key, name: rows.groupBy(F.col(key).alias(f"_{key}")).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+    pairs = gold.sales.groupBy("sls_cust_id", "sls_prd_key").agg(F.count("*").alias("n"), total("sls_sales").alias("s"))
+    pairs = (pairs.join(repeats(gold.customers_with("customer_id"), "customer_id", "c"), F.col("sls_cust_id") == F.col("_customer_id"), "left")
+             .join(repeats(gold.products_with("product_number"), "product_number", "p"), F.col("sls_prd_key") == F.col("_product_number"), "left"))
+    customers, products = F.coalesce("c", F.lit(1)), F.coalesce("p", F.lit(1))
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    cleaned = pairs.agg(
+        total("s").alias("s"), count(F.col("n") * (customers - 1)).alias("n3"), total(F.col("s") * (customers - 1)).alias("s3"),
+        count(F.col("n") * customers * (products - 1)).alias("n4"), total(F.col("s") * customers * (products - 1)).alias("s4")).select(
+        F.array(step(2, 0, F.col("s")), step(3, F.col("n3"), F.col("s3")), step(4, F.col("n4"), F.col("s4"))).alias("steps"))
+    fact = gold.lines().agg(F.count("*").alias("n"), total("sales_amount").alias("s")).select(F.array(step(5, F.col("n"), F.col("s"))).alias("steps"))
+    names = F.array(*map(F.lit, ("extract", "repair", "repeated customers", "repeated products", "gold")))
+    return (extract.union(cleaned).union(fact).select(F.inline("steps")).groupBy("step_number").agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
+            .select("step_number", F.element_at(names, F.col("step_number")).alias("step"), "lines", "sales"))
+
+
+def late_order_arrivals(sales: DataFrame) -> DataFrame:
+    """Orders that arrive after a later-numbered order, and by how many lines.
+
+    ``sales`` must come straight from Parquet files, as a line's position is its
+    place in them, files taken by name.  An order arrives with its last line.
+    The orders are written in ranges of their number, so that each range is
+    compared on its own and with the earliest arrival of the ranges after it.
+    """
+    spark = sales.sparkSession
+    placed = sales.select("sls_ord_num", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # One row a file.
+    files = placed.groupBy("file").agg(F.count("*").alias("_n"))
+    files = files.select("file", (F.sum("_n").over(Window.orderBy("file")) - F.col("_n")).alias("before"))
+    orders = (placed.where(F.col("sls_ord_num").isNotNull()).groupBy(F.col("sls_ord_num").alias("order_number"))
+              .agg(F.max(F.struct("file", "row")).alias("last")).select("order_number", "last.*").join(files, "file")
+              .select("order_number", (F.col("before") + F.col("row") + 1).alias("arrival_position")))
+    path = work_root(spark, f"order-arrivals-{uuid.uuid4().hex}")
+    orders.repartitionByRange("order_number").withColumn("range", F.spark_partition_id()).write.parquet(path)
+    orders = spark.read.schema("order_number string, arrival_position long, range int").parquet(path)
+    # One row a range.
+    later_ranges = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = orders.groupBy("range").agg(F.min("arrival_position").alias("_first")).select("range", F.min("_first").over(later_ranges).alias("_beyond"))
+    later = Window.partitionBy("range").orderBy(F.desc("order_number")).rowsBetween(Window.unboundedPreceding, -1)
+    first_later = F.least(F.min("arrival_position").over(later), F.col("_beyond"))
+    return (orders.join(F.broadcast(ranges), "range").withColumn("delay", F.col("arrival_position") - first_later)
+            .where(F.col("delay") > 0).select("order_number", "arrival_position", "delay"))
