@@ -10,9 +10,9 @@ Storage layout under one root folder (a shared file system or object store):
     Append-only Parquet log with one row per (run, layer) that finished.
     Appending it is the publish step: readers resolve each layer to the
     newest committed run, so all tables of a run become visible together.
-    The gold tables can also be read in SQL, as ``gold.dim_customers``,
-    ``gold.dim_products`` and ``gold.fact_sales``; these views look the run up
-    in this log too, so they switch together.
+    All tables can also be read in SQL, as ``bronze.crm_cust_info`` or
+    ``gold.fact_sales``; these views look the run up in this log too, so they
+    switch together.
 ``_audit/``
     Append-only Parquet log with one row per table attempted: rows written,
     seconds taken, status and error.
@@ -26,6 +26,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("layer", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
+LAYERS = {"bronze": BRONZE_SCHEMAS, "silver": SILVER_SCHEMAS, "gold": GOLD_SCHEMAS}
 
 
 class Warehouse:
@@ -110,14 +112,21 @@ class Warehouse:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self._append("_commits", [(run_id, layer, now) for layer in layers], COMMIT_SCHEMA)
 
-    def commit_gold(self, run_id: str, layers: Iterable[str] = ("gold",)) -> None:
-        """Publish a run that holds gold, and let SQL read the gold tables by name."""
+    def publish(self, run_id: str, layers: Iterable[str]) -> None:
+        """Commit layers of a run, and let SQL read their tables as ``<layer>.<table>``.
+
+        The views look the newest run up when they are read, so the tables of a
+        run switch together.
+        """
         self.commit(run_id, layers)
-        self.spark.sql("CREATE SCHEMA IF NOT EXISTS gold")
-        for table, schema in GOLD_SCHEMAS.items():
-            self.spark.sql(f"""
-                CREATE OR REPLACE VIEW gold.{table} AS SELECT {", ".join(schema.names)} FROM parquet.`{self.root}/gold/{table}`
-                WHERE run_id = (SELECT max_by(run_id, struct(committed_at, run_id)) FROM parquet.`{self.root}/_commits` WHERE layer = 'gold')""")
+        for layer in layers:
+            if layer in LAYERS:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+            for table, schema in LAYERS.get(layer, {}).items():
+                self.spark.sql(f"""
+                    CREATE OR REPLACE VIEW {layer}.{table} AS SELECT {", ".join(schema.names)} FROM parquet.`{self.root}/{layer}/{table}`
+                    WHERE run_id = (SELECT max_by(run_id, struct(committed_at, run_id)) FROM parquet.`{self.root}/_commits`
+                                    WHERE layer IN ('{layer}', '{layer}.{table}'))""")
 
     # --- reading ------------------------------------------------------------
     def latest_run(self, layer: str, table: str | None = None) -> str | None:
@@ -190,7 +199,7 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     run_id = wh.new_run_id()
     rows = write_bronze(wh, run_id, source_dir)
-    wh.commit(run_id, ["bronze"])
+    wh.publish(run_id, ["bronze"])
     return _result(rows, ["table_name", "row_count"], spark)
 
 
@@ -199,7 +208,7 @@ def load_silver(spark: SparkSession, bronze: Bronze, root: str, as_of=DEFAULT_AS
     wh = Warehouse(spark, root)
     run_id = wh.new_run_id()
     rows = write_silver(wh, run_id, bronze, as_of)
-    wh.commit(run_id, ["silver"])
+    wh.publish(run_id, ["silver"])
     return _result(rows, ["table_name", "row_count"], spark)
 
 
@@ -208,7 +217,7 @@ def publish_gold(spark: SparkSession, silver: Silver, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     run_id = wh.new_run_id()
     rows = write_gold(wh, run_id, silver)
-    wh.commit_gold(run_id)
+    wh.publish(run_id, ["gold"])
     return _result(rows, ["table_name", "row_count"], spark)
 
 
@@ -225,7 +234,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of=DEF
     bronze_rows = write_bronze(wh, run_id, source_dir)
     silver_rows = write_silver(wh, run_id, wh.bronze(run_id), as_of)
     gold_rows = write_gold(wh, run_id, wh.silver(run_id))
-    wh.commit_gold(run_id, ["bronze", "silver", "gold"])
+    wh.publish(run_id, ["bronze", "silver", "gold"])
     rows = ([("bronze", t, n, "ok") for t, n in bronze_rows] + [("silver", t, n, "ok") for t, n in silver_rows]
             + [("gold", t, n, "ok") for t, n in gold_rows])
     schema = T.StructType([T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -233,6 +242,25 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of=DEF
     return spark.createDataFrame(rows, schema)
 
 
+def data_catalog(spark: SparkSession) -> DataFrame:
+    """Every column of the published tables: its place, declared type, and how many rows lack a value.
+
+    Reads the tables by their SQL names, each in one pass, and fails if one
+    departs from its declared schema.
+    """
+    found = []
+    for layer, tables in LAYERS.items():
+        for name, schema in tables.items():
+            table = spark.table(f"{layer}.{name}")
+            if [(f.name, f.dataType) for f in table.schema] != [(f.name, f.dataType) for f in schema]:
+                raise ValueError(f"{layer}.{name} departs from its declared schema: {table.schema.simpleString()}")
+            columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                                         F.col("_rows").alias("row_count"), (F.col("_rows") - F.col(f"_{i}")).alias("null_count")) for i, f in enumerate(schema, 1)])
+            counts = table.agg(F.count("*").alias("_rows"), *[F.count(f.name).alias(f"_{i}") for i, f in enumerate(schema, 1)])
+            found.append(counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(columns)))
+    return reduce(DataFrame.union, found)
+
+
 def load_audit(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run one warehouse refresh and return the audit rows it appended."""
     wh = Warehouse(spark, root)
@@ -248,7 +276,7 @@ def _materialized_gold(spark: SparkSession, silver: Silver, root: str) -> tuple[
     wh = Warehouse(spark, root)
     run_id = wh.new_run_id()
     write_gold(wh, run_id, silver)
-    wh.commit_gold(run_id)
+    wh.publish(run_id, ["gold"])
     return wh, run_id, wh.gold(run_id)
 
 
@@ -292,7 +320,7 @@ def quality_check_run(spark: SparkSession, bronze: Bronze, root: str, as_of=DEFA
     gold = wh.gold(run_id)
     rows = [(name, wh.write(run_id, "quality", name, check))
             for name, check in quality_checks(silver, gold, bronze, as_of).items()]
-    wh.commit_gold(run_id, ["silver", "gold", "quality"])
+    wh.publish(run_id, ["silver", "gold", "quality"])
     return _result(rows, ["check_name", "violations"], spark)
 
 

@@ -138,3 +138,20 @@ def test_a_missing_extract_leaves_one_failed_audit_row(spark, tmp_path):
         W.load_bronze(spark, str(tmp_path / "nowhere"), str(tmp_path / "wh"))
     rows = W.Warehouse(spark, str(tmp_path / "wh")).audit().collect()
     assert [(r.table_name, r.status) for r in rows] == [("crm_cust_info", "failed")] and "nowhere" in rows[0].error
+
+
+def test_catalog_counts_what_readers_find(spark, sf_odd, tmp_path):
+    root = str(tmp_path / "wh")
+    W.warehouse_refresh(spark, write_extracts(spark, sf_odd, str(tmp_path / "x")), root)
+    found = W.data_catalog(spark).collect()
+    wh = W.Warehouse(spark, root)
+    for layer, tables in W.LAYERS.items():
+        for table, schema in tables.items():
+            rows = [r.asDict() for r in wh.read(layer, table).collect()]
+            expected = [(f.name, i, f.dataType.simpleString(), len(rows), sum(r[f.name] is None for r in rows)) for i, f in enumerate(schema, 1)]
+            assert sorted((tuple(r[2:]) for r in found if (r.layer, r.table_name) == (layer, table)), key=lambda r: r[1]) == expected
+
+    spark.sql("CREATE OR REPLACE VIEW silver.erp_loc_a101 AS SELECT 1 AS cid")
+    with pytest.raises(ValueError, match="silver.erp_loc_a101"):
+        W.data_catalog(spark)
+    spark.sql("DROP VIEW silver.erp_loc_a101")
