@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame
 
 from ledgerline.session import work_root
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table that several later steps read, and return it reread.
 
     The files lie under the session's checkpoint folder, so a lost executor
-    costs a reread and not a recomputation of everything before.
+    costs a reread and not a recomputation of everything before.  What was
+    shuffled to make the table is deleted as soon as it is written.
     """
     spark = df.sparkSession
     path = f"{work_root(spark, 'llm')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
