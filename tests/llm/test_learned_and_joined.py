@@ -88,3 +88,25 @@ def test_passages_are_found_inside_other_texts(spark):
     found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.id, r.other_id) for r in found) == [(3, 1), (5, 3), (7, 5)]
     assert all(abs(r.first_word - 100) <= 1 and abs(r.last_word - 170) <= 1 for r in found)
+
+
+def test_passages_with_one_changed_word_are_found():
+    def shingles(text):
+        return np.array([hash(tuple(text[i:i + 5])) for i in range(len(text) - 4)])
+
+    for n in range(50, 96, 5):
+        passage = words(n, n)
+        for changed in range(n):
+            copy = [*passage[:changed], "changed", *passage[changed + 1:]]
+            a, b = shingles(words("a", 40) + passage + words("b", 40)), shingles(words("c", 25) + copy + words("d", 60))
+            whole, other = set(a[40:36 + n]), set(b[25:21 + n])
+            assert len(whole & other) >= 0.8 * len(whole | other)
+            (i, j, k, m), = passages.common_passages(a, b)
+            assert min(j - i, m - k) >= 46 and abs(i - 40) <= 5 and abs(j - 36 - n) <= 5 and abs(i - 40 - k + 25) <= 5
+
+
+def test_passages_that_lie_apart_in_the_other_text_are_both_found():
+    one, two = np.arange(100, 160), np.arange(200, 270)
+    changed = lambda p: np.where(np.abs(np.arange(len(p)) - 30) < 3, -p, p)
+    a, b = np.concatenate([one, two]), np.concatenate([changed(two), np.arange(900, 990), changed(one)])
+    assert sorted((i, j) for i, j, _, _ in passages.common_passages(a, b)) == [(0, 60), (60, 130)]
