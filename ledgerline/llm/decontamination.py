@@ -2,25 +2,28 @@
 
 Texts are turned into templates: numbers, names and units become typed
 placeholders that remember their value.  Documents and benchmark items are
-joined on the hashes of five-token template windows.  Windows that keep the
-order of the item are read together, and there each value of the item must
-always be replaced by the same value.  A document that holds at least 80% of an
-item's windows this way is contaminated, whatever numbers and names it uses.
+joined on the hashes of five-token windows, both of the plain words in lower case
+and of the templates.  Windows that keep the order of the item are read together.
+There each value of the item must always be replaced by the same value.  A
+document that holds at least 80% of an item's windows this way is contaminated,
+whatever numbers and names it uses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.hashing import chunks, code_points, lowered, run_hashes, shingle_hashes, word_runs
+from ledgerline.llm.hashing import chunks, code_points, lowered, mixed, run_hashes, shingle_hashes, word_runs
 from ledgerline.llm.storage import stored
 
 WIDTH = 5
 SHARE = 0.8
-# Windows with fewer plain words say too little to match on.
+# Templates with fewer plain words say too little to match on alone.
 PLAIN_WORDS = 3
 # Up to this many different benchmark windows (32 MB) are broadcast to drop the
 # others' windows early; a larger benchmark is matched by the join alone.
@@ -34,7 +37,7 @@ SENTENCE_END = [ord(c) for c in ".!?:\n\"“”"]
 
 
 def _templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template tokens, the values of placeholders (0 for plain words), and where each text's tokens start."""
+    """Hashes of the tokens, their placeholders (0 for plain words), and where each text's tokens start."""
     codes, starts = code_points(texts)
     first, last = word_runs(codes)
     low = lowered(codes)
@@ -49,11 +52,14 @@ def _templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Capitalised inside a sentence; words all in capitals may be shouted, not named.
     name = (codes[first] != low[first]) & (last - first > 1) & (codes[first + 1] == low[first + 1]) & ~opens & same_text
     unit = after_number & np.isin(tokens, _unit_hashes())
-    slots = np.where(number | name | unit, tokens, np.uint64(0))
-    tokens = np.select([number, unit, name], [NUMBER, UNIT, NAME], tokens)
-    # 1,250.5 is one number
+    kinds = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
+    # 1,250.5 is one number, and all its digits are its value.
     kept = ~(number & after_number & (first - before == 1))
-    return tokens[kept], slots[kept], np.concatenate([[0], np.cumsum(kept)])[np.searchsorted(first, starts)]
+    heads = np.flatnonzero(kept)
+    if len(heads):
+        part = np.arange(len(tokens)) - heads[np.cumsum(kept) - 1]
+        tokens = np.add.reduceat(tokens * (2 * part + 1).astype(np.uint64), heads)
+    return tokens, kinds[kept], np.concatenate([[0], np.cumsum(kept)])[np.searchsorted(first, starts)]
 
 
 def _unit_hashes() -> np.ndarray:
@@ -61,39 +67,69 @@ def _unit_hashes() -> np.ndarray:
     return run_hashes(codes, *word_runs(codes))
 
 
-def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
-    """The template windows of a text as array<struct<window, place, slots>>.
+def _windows(words: np.ndarray, kinds: np.ndarray, starts: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows in each form: their hashes, texts, places in the text, first tokens and whether a token is a placeholder.
+
+    The forms are the plain words, the template, and the template with names as
+    plain words, which is the same in every letter case.
+    """
+    for slots in (np.zeros(len(kinds), bool), kinds != 0, (kinds == NUMBER) | (kinds == UNIT)):
+        found, at = shingle_hashes(np.where(slots, kinds, words), starts, width)
+        text, row = np.repeat(np.arange(len(at) - 1), np.diff(at)), np.arange(len(found))
+        place = row - at[text]
+        first = starts[text] + place
+        last = np.minimum(first + width, starts[text + 1])
+        sums = np.concatenate([[0], np.cumsum(slots)])
+        filled = sums[last] - sums[first]
+        telling = last - first - filled >= PLAIN_WORDS
+        if not slots.any():
+            yield found, text, place, first, slots
+            continue
+        use = telling & (filled > 0)
+        yield found[use], text[use], place[use], first[use], slots
+        # Other templates are matched together with the nearest telling one to either side.
+        left = np.maximum.accumulate(np.where(telling, row, -1))
+        right = np.minimum.accumulate(np.where(telling, row, len(row))[::-1])[::-1]
+        for near, inside in ((left, left >= at[text]), (right, right < at[text + 1])):
+            use = np.flatnonzero(~telling & inside)
+            yield mixed(found[use] ^ mixed(found[near[use]] + (near[use] - use).astype(np.uint64))), text[use], place[use], first[use], slots
+
+
+def template_windows(text: Column, known: np.ndarray | None = None, widths: tuple[int, ...] = (WIDTH,)) -> Column:
+    """The windows of a text, plain and as templates, as array<struct<window, place, width, slots>>.
 
     ``known``, sorted, limits them to given hashes.  ``slots`` holds a value for
-    each token, 0 for plain words.  Texts of fewer than five words have one window.
+    each token, 0 for plain words.  Texts of fewer than five words have one
+    window; ``widths`` lists the lengths of window to take from longer texts.
     """
     shared = None if known is None else SparkSession.active().sparkContext.broadcast(known)
 
-    @F.arrow_udf("array<struct<window:bigint,place:int,slots:array<bigint>>>")
+    @F.arrow_udf("array<struct<window:bigint,place:int,width:int,slots:array<bigint>>>")
     def windows(texts: pa.Array) -> pa.Array:
-        hashes, places, slots, counts = [], [], [], []
+        parts, counts = [[np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros((0, WIDTH), np.int64)]], [np.zeros(0, np.int64)]
         for _, group in chunks(texts.to_pylist()):
-            tokens, values, starts = _templates(group)
-            found, at = shingle_hashes(tokens, starts, WIDTH)
-            values = np.concatenate([values, np.zeros(WIDTH, np.uint64)])
-            place = np.arange(len(found)) - np.repeat(at[:-1], np.diff(at))
-            window = np.repeat(starts[:-1], np.diff(at))[:, None] + place[:, None] + np.arange(WIDTH)
-            filled = values[window]
-            filled[window >= np.repeat(starts[1:], np.diff(at))[:, None]] = 0
-            found = found.view(np.int64)
-            use = (filled == 0).sum(1) >= PLAIN_WORDS
-            if shared is not None:
-                nearest = np.minimum(np.searchsorted(shared.value, found), max(len(shared.value) - 1, 0))
-                use &= shared.value[nearest] == found if len(shared.value) else False
-            hashes.append(found[use])
-            places.append(place[use].astype(np.int32))
-            slots.append(filled[use].view(np.int64))
-            counts.append(np.diff(np.concatenate([[0], np.cumsum(use)])[at]))
-        together = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
-        flat = np.concatenate([np.zeros((0, WIDTH), np.int64), *slots])
+            words, kinds, starts = _templates(group)
+            padded, rows = np.concatenate([words, np.zeros(WIDTH, np.uint64)]), []
+            for width in widths:
+                for found, owner, place, first, slots in _windows(words, kinds, starts, width):
+                    found = found.view(np.int64)
+                    if shared is not None:
+                        nearest = np.minimum(np.searchsorted(shared.value, found), max(len(shared.value) - 1, 0))
+                        use = np.flatnonzero(shared.value[nearest] == found) if len(shared.value) else np.zeros(0, np.int64)
+                        found, owner, place, first = found[use], owner[use], place[use], first[use]
+                    size = np.minimum(width, starts[owner + 1] - first)
+                    filled = np.concatenate([slots, np.zeros(WIDTH, bool)])[first[:, None] + np.arange(WIDTH)] & (np.arange(WIDTH) < size[:, None])
+                    values = np.where(filled, padded[first[:, None] + np.arange(WIDTH)], np.uint64(0)).view(np.int64)
+                    rows.append((owner, found, place.astype(np.int32), size.astype(np.int32), values))
+            owner, *columns = (np.concatenate(c) for c in zip(*rows, strict=True))
+            order = np.argsort(owner, kind="stable")
+            for part, column in zip(parts, columns, strict=True):
+                part.append(column[order])
+            counts.append(np.bincount(owner, minlength=len(group)))
+        found, places, sizes, flat = (np.concatenate(p) for p in parts)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1, dtype=np.int32) * WIDTH), pa.array(flat.ravel()))
-        rows = pa.StructArray.from_arrays([pa.array(together(hashes, np.int64)), pa.array(together(places, np.int32)), lists], ["window", "place", "slots"])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(together(counts, np.int64))]).astype(np.int32)), rows)
+        rows = pa.StructArray.from_arrays([pa.array(found), pa.array(places), pa.array(sizes), lists], ["window", "place", "width", "slots"])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)), rows)
 
     return windows(text)
 

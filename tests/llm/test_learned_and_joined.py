@@ -53,7 +53,7 @@ def test_other_numbers_and_names_are_still_the_same_question(spark):
             (2, "Once, my friend Carol buys 17 apples for 3 dollars each, and then Eve sells 4 apples to her brother Dan."), (3, item.upper()), (4, ""), (None, None)]
     docs, items = spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contamination(docs, items).collect()}
-    assert (1, 7) in found and not {d for d, _ in found} & {2, 4, None}
+    assert {(1, 7), (3, 7)} <= found and not {d for d, _ in found} & {2, 4, None}
     assert 2 in {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()}
 
 
