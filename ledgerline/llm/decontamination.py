@@ -144,7 +144,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, share: float = SHA
     items = stored(benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), F.explode(template_windows(F.col("text"))).alias("w")).select("item_id", "item", "w.*").distinct(), "items")
     hashes = items.select("window").distinct()
     known = np.sort(hashes.toArrow()["window"].to_numpy()) if hashes.count() <= BROADCAST_WINDOWS else None
-    found = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.explode(template_windows(F.col("text"), known)).alias("d")).select(
+    # Items of fewer than five words are one window, which a longer document has only among windows of that length.
+    widths = tuple(sorted({WIDTH, *(r.width for r in items.select("width").distinct().collect())}))
+    found = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.explode(template_windows(F.col("text"), known, widths)).alias("d")).select(
         "doc_id", "row", F.col("d.window").alias("window"), F.col("d.place").alias("at"), F.col("d.slots").alias("values"))
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda p: p["slots"] != 0)
     aligned = (found.join(items, "window").groupBy("doc_id", "row", "item_id", "item", (F.col("at") - F.col("place")).alias("shift"))

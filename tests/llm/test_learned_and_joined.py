@@ -57,6 +57,15 @@ def test_other_numbers_and_names_are_still_the_same_question(spark):
     assert 2 in {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()}
 
 
+def test_items_of_numbers_and_few_words_are_found_by_their_literal_text(spark):
+    sums, short, dense = "Compute 37 * 41 + 19 - 6 * 8", "Who wrote Hamlet?", "Trains leave at 3, 4, 5, 6, 7"
+    docs = [(1, f"An exercise: {sums} and so on"), (2, "An exercise: Compute 38 * 42 + 20 - 7 * 9 and so on"), (3, f"They asked me: {short.lower()} I did not know"),
+            (4, "Who wrote this, Hamlet?"), (5, "Today trains leave at 3, 4 and noon"), (6, "Today trains leave at 8, 9, 10, 11, 12 or later")]
+    items = spark.createDataFrame([(1, sums), (2, short), (3, dense)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contamination(spark.createDataFrame(docs, SCHEMA), items).collect()}
+    assert found == {(1, 1), (3, 2), (6, 3)}
+
+
 def test_signatures_estimate_weighted_similarity():
     elements, weights = np.arange(400, dtype=np.uint64), np.ones(400)
     both = np.concatenate([elements[:300], elements[:300]])
