@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders that remember their value.  Documents and benchmark items are
 joined on the hashes of five-token windows, both of the plain words in lower case
 and of the templates.  Windows that keep the order of the item are read together.
-There each value of the item must always be replaced by the same value.  A
+There a window counts as held if its words are the same, or if it is the same
+template and each value of the item is always replaced by the same value.  A
 document that holds at least 80% of an item's windows this way is contaminated,
 whatever numbers and names it uses.
 """
@@ -150,9 +151,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, share: float = SHA
         "doc_id", "row", F.col("d.window").alias("window"), F.col("d.place").alias("at"), F.col("d.slots").alias("values"))
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda p: p["slots"] != 0)
     aligned = (found.join(items, "window").groupBy("doc_id", "row", "item_id", "item", (F.col("at") - F.col("place")).alias("shift"))
-               .agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
+               .agg(F.collect_set("place").alias("places"), F.collect_set(F.when(F.forall(pairs, lambda p: p["slots"] == p["values"]), F.col("place"))).alias("same"),
+                    F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.slots")))
-    held = (aligned.where(consistent).select("doc_id", "row", "item_id", "item", F.explode("places").alias("place")).distinct()
+    held = (aligned.select("doc_id", "row", "item_id", "item", F.explode(F.when(consistent, F.col("places")).otherwise(F.col("same"))).alias("place")).distinct()
             .groupBy("doc_id", "row", "item_id", "item").agg(F.count("*").alias("held")))
     sizes = items.groupBy("item").agg(F.countDistinct("place").alias("size"))
     return held.join(sizes, "item").withColumn("share", F.col("held") / F.col("size")).where(F.col("share") >= share).select("doc_id", "row", "item_id", "share")

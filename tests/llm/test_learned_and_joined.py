@@ -66,6 +66,14 @@ def test_items_of_numbers_and_few_words_are_found_by_their_literal_text(spark):
     assert found == {(1, 1), (3, 2), (6, 3)}
 
 
+def test_one_inconsistent_name_leaves_the_verbatim_rest_of_an_item(spark):
+    text = words("i", 57)
+    item = " ".join([*text[:10], "Alice", *text[10:40], "Alice", *text[40:]])
+    docs = spark.createDataFrame([(1, "Eve".join(item.rsplit("Alice", 1)))], SCHEMA)
+    found, = decontamination.contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert found.share == pytest.approx(50 / 55)
+
+
 def test_signatures_estimate_weighted_similarity():
     elements, weights = np.arange(400, dtype=np.uint64), np.ones(400)
     both = np.concatenate([elements[:300], elements[:300]])
