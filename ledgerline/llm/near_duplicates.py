@@ -19,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -140,9 +140,18 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     is ``doc_id``, or a hash of the text where that is null; rows that share it
     are one document.  Texts without words are alone in their class.
     """
+    return _classes(documents.select(_id().alias("id"), "text")).select("id", "class_id")
+
+
+def _id() -> Column:
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
+def _classes(keyed: DataFrame) -> DataFrame:
+    """The class of each row of ``id, text`` and any other columns, with all of them but the text."""
     signed_text = F.arrow_udf(_signed, "struct<content:binary,bands:array<bigint>,shingles:bigint>")
-    keyed = documents.select(F.coalesce("doc_id", F.xxhash64("text")).alias("id"), "text")
-    signed = stored(keyed.select("id", signed_text("text").alias("s")).select("id", "s.*"), "signatures")
+    own_columns = [c for c in keyed.columns if c != "text"]
+    signed = stored(keyed.select(*own_columns, signed_text("text").alias("s")).select(*own_columns, "s.*"), "signatures")
     # One text stands for all its exact copies.
     texts = stored(signed.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles")), "texts")
     keys = texts.select("id", "shingles", F.explode("bands").alias("band"))
@@ -154,16 +163,24 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     tasks = (families.join(blocks, "family").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("id", "family", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
     # Texts always travel to their tasks: the task list grows with the corpus and is no broadcast.
-    links = keyed.join(tasks.hint("merge"), "id").groupBy("family", "i", "j").applyInArrow(_connected, "a bigint, b bigint")
+    links = keyed.select("id", "text").join(tasks.hint("merge"), "id").groupBy("family", "i", "j").applyInArrow(_connected, "a bigint, b bigint")
     classes = components(links)
     own = texts.select("content", F.col("id").alias("first")).join(classes.withColumnRenamed("node", "first"), "first", "left").select("content", F.coalesce("component", "first").alias("class_id"))
-    return signed.join(own, "content", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
+    return signed.join(own, "content", "left").select(*own_columns, F.coalesce("class_id", "id").alias("class_id"))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, the one of the least id, with its columns unchanged."""
-    dropped = near_duplicate_classes(documents).where("id != class_id").select(F.col("id").alias("_id")).distinct()
-    return documents.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text"))).join(dropped.hint("merge"), "_id", "left_anti").drop("_id")
+    """One document of each class, the one of the least id, with its columns unchanged.
+
+    Different texts under one id are different documents.  Of rows with the same
+    id and text, or the same text and no id, one stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    classes = _classes(documents.select(row.alias("id"), _id().alias("name"), "text"))
+    kept = classes.groupBy("class_id").agg(F.min(F.struct("name", "id")).alias("least")).select(F.col("least.id").alias("_row"))
+    # The join leaves equal rows side by side, so numbering them moves nothing.
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return documents.withColumn("_row", row).join(kept.hint("merge"), "_row", "left_semi").withColumn("_copy", copy).where("_copy = 1").drop("_row", "_copy")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

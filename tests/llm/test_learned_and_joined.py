@@ -99,6 +99,13 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert {k: v for k, v in got.items() if k in expected} == expected and len(got) == len(rows)
 
 
+def test_one_row_of_each_class_stays(spark):
+    one, two, three = (" ".join(words(i, 40)) for i in (1, 2, 3))
+    rows = [(5, one), (5, one), (None, two), (None, two), (None, two), (7, three), (5, three), (9, one), (8, "")]
+    left = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(5, one), (None, two), (5, three), (8, "")], key=str)
+
+
 def test_passages_are_found_inside_other_texts(spark):
     passage, short = words("p", 70), words("s", 30)
     rows = [(i, " ".join([*words(i, 100), *(passage if i % 2 else short), *words(-i, 100)])) for i in range(1, 9)] + [(20, None), (21, ""), (22, "tiny")]
