@@ -4,10 +4,11 @@ Emails, IP addresses, payment cards and phone numbers have forms of their own.
 Other identifiers (customer numbers, policy numbers) do not, but they stand in
 the same contexts.  The entities found by form are the seeds: the two words
 before a seed are a lexical pattern, and every identifier-like token after the
-same words is an instance of it.  Spark scores the graph of patterns and
-instances a few times over: a pattern is as good as its instances, an instance
-as good as its patterns.  Instances of trusted patterns are reported with the
-kind ``context``.
+same words is an instance of it.  A single word that opens the text or a line, or
+follows another identifier, is a pattern too, as in lists of labelled values.
+Spark scores the graph of patterns and instances a few times over: a pattern is
+as good as its instances, an instance as good as its patterns.  Instances of
+trusted patterns are reported with the kind ``context``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # Identifier-like: tokens with a digit or @, a run of them counting as one.
 TOKEN = r"(?<!\S)(?=\S*[0-9@])\S++(?: (?=\S*[0-9@])\S++)*+"
+# The last word, if nothing but a line's start or the identifier before stands in front of it.
+LABEL = r"(?:^|\n)[^\S\n]*+(\S++)\s*+$"
 BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 ROUNDS = 3
@@ -58,14 +61,16 @@ KINDS = ("email", "ip", "card", "phone")
 
 
 def _instances(text: Column) -> Column:
-    """Identifier-like tokens with the two words before them, as array<struct<start, end, value, pattern>>."""
+    """Identifier-like tokens with the words before them, as array<struct<start, end, value, patterns>>."""
     def instance(s):
         value = F.rtrim(s["value"], F.lit(".,;:!?)\"'"))
         words = F.filter(F.split(F.lower(s["before"]), r"\s+"), lambda w: w != "")
+        two = F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
+        label = F.regexp_extract(F.lower(s["before"]), LABEL, 1)
         return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"),
-                        F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " ")).alias("pattern"))
+                        F.array_compact(F.array(two, F.when(label != "", F.concat(F.lit("\n "), label)))).alias("patterns"))
 
-    return F.filter(F.transform(match_spans(text, TOKEN), instance), lambda s: s["pattern"].isNotNull() & (F.length(s["value"]) >= 4))
+    return F.filter(F.transform(match_spans(text, TOKEN), instance), lambda s: (F.size(s["patterns"]) > 0) & (F.length(s["value"]) >= 4))
 
 
 def trusted_patterns(edges: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, trust: float = TRUST) -> DataFrame:
@@ -102,7 +107,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<rank:int,start:bigint,end:bigint,kind:string>>")
     base = F.concat(*[F.coalesce(of_kind(F.col(k), k, i), none) for i, k in enumerate(KINDS)])
     found = stored(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", base.alias("base"), "instances"), "personal")
-    instances = (found.where(F.size("instances") > 0).select("row", "base", F.explode("instances").alias("i")).select("row", "i.*", overlapped(F.col("i.start"), F.col("i.end"), F.col("base")).alias("seed")))
+    instances = (found.where(F.size("instances") > 0).select("row", "base", F.explode("instances").alias("i")).select("row", "i.*", overlapped(F.col("i.start"), F.col("i.end"), F.col("base")).alias("seed"))
+                 .withColumn("pattern", F.explode("patterns")).drop("patterns"))
     learned = (instances.where(~F.col("seed")).join(trusted_patterns(instances).select("pattern"), "pattern")
                .groupBy("row").agg(F.array_sort(F.collect_set(F.struct(F.lit(len(KINDS)).alias("rank"), "start", "end", F.lit("context").alias("kind")))).alias("learned")))
     return found.join(learned, "row", "left").select("doc_id", "base", F.coalesce("learned", none).alias("learned"))
