@@ -114,7 +114,7 @@ def without_repeated_lines(documents: DataFrame, **limits) -> DataFrame:
     newlines; a null text becomes empty.  The given columns may have any names.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
-    dropped = repeated_lines(documents.select("doc_id", "text"), **limits).groupBy("doc_id", "text_hash").agg(F.collect_list("place").alias("places"))
+    dropped = repeated_lines(documents.select("doc_id", "text"), **limits).groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
     keyed = documents.select(row, F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
     joined = keyed.join(dropped, keyed["_id"].eqNullSafe(dropped["doc_id"]) & (keyed["_hash"] == dropped["text_hash"]), "left")
     lines = split_lines(F.col("row.text"))

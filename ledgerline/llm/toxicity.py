@@ -9,6 +9,8 @@ without any word list.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -108,11 +110,22 @@ def train(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS)
     """Fit on the texts of ``labels`` (``doc_id, toxic``; rows with nulls are left out).
 
     At most ``texts`` of them are used, chosen by a hash of ``doc_id``.  That
-    bounds what the driver reads and the broadcast of the chosen ids.
+    bounds the broadcast of the chosen ids and the one task that learns from the
+    texts; the driver gets the weights alone.
     """
     chosen = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
-    return fit(rows["text"].to_pylist(), rows["toxic"].to_numpy() > 0)
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, toxic = [], []
+        for batch in batches:
+            read += batch["text"].to_pylist()
+            toxic += batch["toxic"].to_pylist()
+        weights, bias = fit(read, np.array(toxic, float) > 0)
+        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [float(bias)]})
+
+    model = rows.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    return np.frombuffer(model["weights"], np.float32), model["bias"]
 
 
 def with_toxicity(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
