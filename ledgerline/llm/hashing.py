@@ -26,11 +26,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """Groups of texts with the position of the first; null becomes empty, and no text is cut."""
+def chunks(texts: Iterable[str | None], most: int = CHUNK) -> Iterator[tuple[int, list[str]]]:
+    """Groups of texts of about ``most`` characters with the position of the first; null becomes empty, and no text is cut."""
     group, size, first = [], 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text or "") > CHUNK:
+        if size and size + len(text or "") > most:
             yield first, group
             group, size, first = [], 0, i
         group.append(text or "")

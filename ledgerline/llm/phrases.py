@@ -27,6 +27,8 @@ from ledgerline.llm.storage import stored
 
 SEPARATORS, BLANKS = ".,;:!?\n\x0b\f\r", " \t"
 BASE, PRIME, PRIME_BASE = 0x9E3779B97F4A7C15, 2**31 - 1, 1_234_567_891
+# A chunk needs about 100 bytes of memory for each character.
+CHUNK = 1 << 18
 # The bit map has 2 ** MAP_BITS bits, whatever the corpus.
 MAP_BITS = 26
 COUNTED = "fingerprint bigint, n bigint, low int, high int, row bigint, start int, length int"
@@ -113,7 +115,7 @@ def _counted(texts: DataFrame, width: int, frequent: np.ndarray | None, bits: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, langs = np.asarray(batch["row"]), batch["lang"].to_pylist()
-            for start, group in chunks(batch["text"].to_pylist()):
+            for start, group in chunks((t.as_py() for t in batch["text"]), CHUNK):
                 words = Words(group, langs[start: start + len(group)], bits)
                 at, hashes, small = words.phrases(width, shared.value)
                 if not len(at):
@@ -138,7 +140,7 @@ def _spelled(texts: DataFrame, width: int, frequent: np.ndarray | None, shared_b
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch["lang"].to_pylist()
-            for start, group in chunks(batch["text"].to_pylist()):
+            for start, group in chunks((t.as_py() for t in batch["text"]), CHUNK):
                 words = Words(group, langs[start: start + len(group)], bits)
                 at, hashes, _ = words.phrases(width, maps.value[0])
                 known = held(maps.value[1], hashes)
