@@ -125,7 +125,7 @@ def train(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS)
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [float(bias)]})
 
     model = rows.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
-    return np.frombuffer(model["weights"], np.float32), model["bias"]
+    return fit([], np.zeros(0)) if model is None else (np.frombuffer(model["weights"], np.float32), model["bias"])
 
 
 def with_toxicity(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
