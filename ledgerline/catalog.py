@@ -9,15 +9,18 @@ whether to collect, write or explain it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
 from ledgerline.plans import analytics as A
+from ledgerline.plans import audience
 from ledgerline.plans import exploration as X
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
 from ledgerline.plans import warehouse as W
+from ledgerline.plans.open_orders import open_orders_by_day as open_by_day
 from ledgerline.session import work_root
 from ledgerline.plans import silver as S
 from ledgerline.plans.gold import Gold, build_gold
@@ -311,3 +314,14 @@ def report_refresh(spark, base_dir, as_of=DEFAULT_AS_OF, root=None):
 
 def quality_check_run(spark, base_dir, as_of=DEFAULT_AS_OF, root=None):
     return W.quality_check_run(spark, read_bronze(spark, base_dir), root or work_root(spark, "warehouse"), as_of)
+
+
+def open_orders_by_day(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return open_by_day(silver_sales(spark, base_dir, as_of), as_of)
+
+
+def rolling_active_customers(spark, base_dir, as_of=DEFAULT_AS_OF, table=None):
+    """Distinct customers of the last 30 and 365 days, for each day, from sketches stored in ``table``."""
+    table = table or f"{work_root(spark, 'audience')}/{uuid.uuid4().hex}"
+    audience.add_days(silver_sales(spark, base_dir, as_of), table, as_of)
+    return audience.rolling_customers(spark, table, as_of=as_of)
