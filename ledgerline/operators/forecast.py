@@ -22,14 +22,15 @@ def month_index(month_col: str, origin: dt.date) -> "F.Column":
 def linear_trend(series: DataFrame, group: str, x: str, y: str) -> DataFrame:
     """Per group: number of points, slope and intercept of the least-squares line.
 
-    Centred sums keep the fit stable for large values.  With fewer than two
+    Centred sums keep the fit stable for large values.  Points with a NULL ``y``
+    don't count, but a group that has no others keeps its row.  With fewer than two
     distinct x values the slope and intercept are NULL.
     """
     w = Window.partitionBy(group)
-    centred = (series.where(F.col(y).isNotNull())
+    centred = (series.withColumn(x, F.when(F.col(y).isNotNull(), F.col(x)))
                .withColumn("_xbar", F.avg(x).over(w)).withColumn("_ybar", F.avg(y).over(w)))
     fit = centred.groupBy(group).agg(
-        F.count(F.lit(1)).alias("months"),
+        F.count(y).alias("months"),
         F.sum((F.col(x) - F.col("_xbar")) * (F.col(y) - F.col("_ybar"))).alias("_sxy"),
         F.sum((F.col(x) - F.col("_xbar")) ** 2).alias("_sxx"),
         F.first("_xbar").alias("_xbar"), F.first("_ybar").alias("_ybar"))

@@ -142,13 +142,17 @@ def new_customers_by_month(gold: Gold) -> DataFrame:
 
 
 def rfm_table(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Recency in days, distinct orders and total spend per matched customer with dated lines."""
+    """Recency in days, distinct orders and total spend per matched customer with dated lines.
+
+    Spend is summed as decimals, so that it comes out the same in whatever order
+    the lines arrive; ranks are looked up by it.
+    """
     return (gold.lines(customer_cols=["customer_id"])
             .where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
             .groupBy("customer_id").agg(
                 F.datediff(F.lit(as_date(as_of)), F.max("order_date")).alias("recency_days"),
                 F.countDistinct("order_number").alias("frequency"),
-                F.sum(F.coalesce(F.col("sales_amount"), F.lit(0.0))).alias("monetary")))
+                F.coalesce(F.sum(F.col("sales_amount").try_cast("decimal(28,6)")), F.lit(0)).cast("double").alias("monetary")))
 
 
 def rfm_scores(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF, levels: int = 5) -> DataFrame:

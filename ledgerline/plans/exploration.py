@@ -84,8 +84,8 @@ def monthly_sales_forecast(gold: Gold, as_of: dt.date | str = DEFAULT_AS_OF, hor
     dates in the extracts do not move the forecast window.
     """
     start = as_date(as_of).replace(day=1)
-    return seasonal_forecast(monthly_category_sales(gold), "category", "month", "sales", origin,
-                             start, horizon)
+    ahead = seasonal_forecast(monthly_category_sales(gold), "category", "month", "sales", origin, start, horizon)
+    return ahead.select("category", F.col("forecast_month").alias("order_month"), "forecast_sales")
 
 
 def customer_clusters(gold: Gold, k: int = 4, as_of: dt.date | str = DEFAULT_AS_OF,

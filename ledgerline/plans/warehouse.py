@@ -39,7 +39,7 @@ from ledgerline.plans import reports as R
 from ledgerline.plans.gold import (SALES_JOIN_KEYS, Gold, dim_customers, dim_products,
                                    fact_sales)
 from ledgerline.plans.silver import Silver, build_silver
-from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed
+from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed, text_lines
 from ledgerline.sources.tables import BRONZE_SCHEMAS, BRONZE_TABLES, GOLD_SCHEMAS, SILVER_SCHEMAS, Bronze, conform
 
 AUDIT_SCHEMA = T.StructType([
@@ -333,9 +333,10 @@ def ingest_sales_quarantine(spark: SparkSession, csv_path: str, root: str) -> Da
     """
     wh = Warehouse(spark, root)
     run_id = wh.new_run_id()
-    # Parse the extract once into a staging table of this run; both outputs read it.
+    # Read the text once, and parse it once into a staging table of this run; both outputs read that.
+    wh.write(run_id, "staging", "sales_lines", lambda: text_lines(spark, csv_path))
     wh.write(run_id, "staging", "crm_sales_details",
-             lambda: split_typed(numbered_lines(spark, csv_path), "crm_sales_details"))
+             lambda: split_typed(numbered_lines(wh.read("staging", "sales_lines", run_id)), "crm_sales_details"))
     parsed = wh.read("staging", "crm_sales_details", run_id)
     cols = [f for f in parsed.columns if f not in ("line_number", "raw_line", "reason")]
     wh.write(run_id, "quarantine", "crm_sales_details",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import warehouse as W
-from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed
+from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed, text_lines
 from ledgerline.sources.tables import BRONZE_TABLES, GOLD_SCHEMAS, SILVER_SCHEMAS, read_table
 from tests.helpers import spark_bag
 
@@ -108,9 +108,9 @@ def test_quarantine_sets_aside_bad_lines_with_their_numbers(spark, tmp_path):
              ',,,,,,,,', 'SO6,P-1,7,20200101,0,0,1.0,1,1.0,extra']
     path = str(tmp_path / "sales.csv")
     _write_lines(path, lines)
-    numbered = {r.line_number: r.raw_line for r in numbered_lines(spark, path).collect()}
+    numbered = {r.line_number: r.raw_line for r in numbered_lines(text_lines(spark, path)).collect()}
     assert numbered == {i + 1: line for i, line in enumerate(lines)}
-    parsed = {r.line_number: r for r in split_typed(numbered_lines(spark, path), "crm_sales_details").collect()}
+    parsed = {r.line_number: r for r in split_typed(numbered_lines(text_lines(spark, path)), "crm_sales_details").collect()}
     assert {n for n, r in parsed.items() if r.reason} == {3, 6, 7, 9}
     assert parsed[5].sls_prd_key == "P-1, quoted" and parsed[8].sls_ord_num is None
     out = W.ingest_sales_quarantine(spark, path, str(tmp_path / "wh"))
@@ -126,7 +126,7 @@ def test_numbered_lines_across_many_splits(spark, tmp_path):
     prev = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        rows = numbered_lines(spark, path).collect()
+        rows = numbered_lines(text_lines(spark, path)).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", prev)
     assert len(rows) == 20000 and all(r.raw_line == f"line {r.line_number:06d}" for r in rows)

@@ -76,7 +76,7 @@ def test_sample_keeps_about_one_percent_of_every_category(spark, sf_odd):
 
 def test_forecast_beats_same_month_last_year_on_held_out_year(spark, data_root):
     gold = catalog.gold_from(spark, f"{data_root}/sf0.01")
-    fc = {(r.category, r.forecast_month): r.forecast_sales
+    fc = {(r.category, r.order_month): r.forecast_sales
           for r in X.monthly_sales_forecast(gold, "2024-01-01").collect()}
     monthly = X.monthly_category_sales(gold)
     actual = {(r.category, r.month): r.sales for r in monthly.where(F.year("month") == 2024).collect()}

@@ -162,3 +162,9 @@ def test_salted_join_takes_large_ids_and_keeps_lines_without_key(spark):
 def test_quantity_beyond_int_range_is_null(spark):
     row = spark.createDataFrame([(1e15, 0, 1.0)], "s double, q int, p double").select(C.repaired_quantity("s", "q", "p").alias("q")).first()
     assert row.q is None
+
+
+def test_a_group_without_totals_keeps_its_trend_row(spark):
+    rows = [("a", 1, 5.0), ("a", 3, 9.0), ("a", 7, None), ("b", 1, None), (None, 2, 4.0)]
+    got = {r.g: tuple(r)[1:] for r in linear_trend(spark.createDataFrame(rows, "g string, x int, y double"), "g", "x", "y").collect()}
+    assert got == {"a": (2, 2.0, 3.0), "b": (0, None, None), None: (1, None, None)}
