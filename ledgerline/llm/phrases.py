@@ -29,6 +29,8 @@ SEPARATORS, BLANKS = ".,;:!?\n\x0b\f\r", " \t"
 BASE, PRIME, PRIME_BASE = 0x9E3779B97F4A7C15, 2**31 - 1, 1_234_567_891
 # A chunk needs about 100 bytes of memory for each character.
 CHUNK = 1 << 18
+# Texts that a Python worker gets at a time.
+TEXT_ROWS = 500
 # The bit map has 2 ** MAP_BITS bits, whatever the corpus.
 MAP_BITS = 26
 COUNTED = "fingerprint bigint, n bigint, low int, high int, row bigint, start int, length int"
@@ -161,7 +163,7 @@ def frequent_phrases(texts: DataFrame, longest: int = 3, least: int = 10, bits:
     """
     out, frequent = [], None
     for width in range(1, longest + 1):
-        counts = stored(_counted(texts, width, frequent, bits).where(F.col("n") >= least), "fingerprints")
+        counts = stored(_counted(texts, width, frequent, bits).where(F.col("n") >= least), "fingerprints", TEXT_ROWS)
         alone, several = counts.where("low = high"), counts.where("low != high")
         places = alone.groupBy("row").agg(F.collect_list(F.struct("start", "length", "n")).alias("places"))
         phrase = F.translate(F.regexp_replace(F.expr("substring(text, place.start + 1, place.length)"), "[ \t]+", " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
