@@ -1,7 +1,7 @@
 """From raw documents to a sharded training corpus, stage by stage.
 
 Each stage takes the documents that the one before kept and writes what it
-keeps, so a failed run can go on from the last stage.  Rows pass with all their
+keeps, so a lost executor never costs more than one stage.  Rows pass with all their
 columns; the last stage adds ``shard``.
 """
 
