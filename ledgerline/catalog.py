@@ -180,7 +180,7 @@ def check_erp_duplicate_ids(spark, base_dir, as_of=DEFAULT_AS_OF):
 
 def check_orphan_sales(spark, base_dir, as_of=DEFAULT_AS_OF):
     gold = gold_from(spark, base_dir, as_of)
-    return Q.check_orphan_sales(gold.sales, gold.customers, gold.products)
+    return Q.check_orphan_sales(gold.sales, gold.customers_with("customer_id"), gold.products_with("product_number"))
 
 
 def check_unmatched_customers(spark, base_dir, as_of=DEFAULT_AS_OF):
