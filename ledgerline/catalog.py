@@ -20,6 +20,7 @@ from ledgerline.plans import exploration as X
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
 from ledgerline.plans import warehouse as W
+from ledgerline.plans import recommendations, release, retention
 from ledgerline.plans.open_orders import open_orders_by_day as open_by_day
 from ledgerline.session import work_root
 from ledgerline.plans import silver as S
@@ -325,3 +326,21 @@ def rolling_active_customers(spark, base_dir, as_of=DEFAULT_AS_OF, table=None):
     table = table or f"{work_root(spark, 'audience')}/{uuid.uuid4().hex}"
     audience.add_days(silver_sales(spark, base_dir, as_of), table, as_of)
     return audience.rolling_customers(spark, table, as_of=as_of)
+
+
+def anonymous_sales_release(spark, base_dir, as_of=DEFAULT_AS_OF, table=None, key=None):
+    """Sales lines without personal data, written to ``table``; ``key`` is the path of the secret key, drawn on first use."""
+    table = table or f"{work_root(spark, 'releases')}/{uuid.uuid4().hex}"
+    secret = release.release_key(spark, key or work_root(spark, "release-key"))
+    lines = release.anonymous_sales(gold_from(spark, base_dir, as_of), secret)
+    lines.write.parquet(table)
+    return spark.read.schema(lines.schema).parquet(table)
+
+
+def customer_return_probability(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return retention.return_probability(silver_sales(spark, base_dir, as_of), as_of)
+
+
+def product_recommendations(spark, base_dir, as_of=DEFAULT_AS_OF):
+    return recommendations.recommended_products(
+        recommendations.customer_purchases(silver_sales(spark, base_dir, as_of), silver_products(spark, base_dir, as_of)))
