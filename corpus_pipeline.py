@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm.decontamination import without_benchmark
-from ledgerline.llm.mixing import mix
+from ledgerline.llm.mixing import mixed_rows
 from ledgerline.llm.near_duplicates import without_near_duplicates
 from ledgerline.llm.sharding import with_shard
 from ledgerline.llm.storage import stored
-from ledgerline.llm.toxicity import REJECT, learnable, train, with_toxicity
+from ledgerline.llm.toxicity import REJECT, learnable, toxicity, train
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier, trained on the table ``labels``, doesn't find toxic."""
     model = train(docs, learnable(spark.read.parquet(f"{folder}/labels.parquet")))
-    return with_toxicity(docs, model).where(f"toxicity < {REJECT}").select(*docs.columns)
+    return docs.where(toxicity(spark, model) < REJECT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The sources in their target shares; documents of short sources may come twice."""
-    return mix(docs).select(*docs.columns)
+    return mixed_rows(docs).select("given.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

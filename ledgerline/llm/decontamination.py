@@ -162,8 +162,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, share: float = SHA
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged."""
-    held = contamination(documents, benchmark).select(F.col("row").alias("_row")).distinct()
-    return documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(held.hint("merge"), "_row", "left_anti").drop("_row")
+    held = contamination(documents, benchmark).select("row").distinct()
+    rows = documents.select(F.struct("*").alias("given"), F.xxhash64("doc_id", "text").alias("row"))
+    return rows.join(held.hint("merge"), "row", "left_anti").select("given.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,18 +141,21 @@ def sizes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
-def mix(documents: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: the given columns and ``shard``, one row for each copy taken.
+def mixed_rows(documents: DataFrame, **options) -> DataFrame:
+    """The mixed corpus as ``given``, a struct of the given columns, and ``shard``, one row for each copy taken.
 
     Rows are sorted by shard and, in it, by a random order.  Documents without
     words are taken with their block.  Options are those of :func:`block_draws`.
     """
-    columns = documents.columns
     draws = block_draws(stored(sizes(documents), "sizes"), **options)
     keyed = _with_draws(documents.select(F.struct("*").alias("given"), "doc_id", "source"), draws)
     copies = keyed.select("given", "place", F.posexplode("shards").alias("copy", "shard")).withColumn("order", F.xxhash64(F.lit(SEED), "place", "copy"))
-    return (copies.repartition("shard", F.pmod("order", F.lit(64))).sortWithinPartitions("shard", "order")
-            .select(*[F.col("given").getField(c).alias(c) for c in columns], F.col("shard")))
+    return copies.repartition("shard", F.pmod("order", F.lit(64))).sortWithinPartitions("shard", "order").select("given", "shard")
+
+
+def mix(documents: DataFrame, **options) -> DataFrame:
+    """The rows of :func:`mixed_rows` with their columns; a column ``shard`` in the input is replaced."""
+    return mixed_rows(documents, **options).select(*[F.col("given").getField(c).alias(c) for c in documents.columns if c != "shard"], "shard")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

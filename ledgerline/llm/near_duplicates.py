@@ -177,10 +177,11 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     row = F.xxhash64("doc_id", "text")
     classes = _classes(documents.select(row.alias("id"), _id().alias("name"), "text"))
-    kept = classes.groupBy("class_id").agg(F.min(F.struct("name", "id")).alias("least")).select(F.col("least.id").alias("_row"))
+    kept = classes.groupBy("class_id").agg(F.min(F.struct("name", "id")).alias("least")).select(F.col("least.id").alias("row"))
     # The join leaves equal rows side by side, so numbering them moves nothing.
-    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return documents.withColumn("_row", row).join(kept.hint("merge"), "_row", "left_semi").withColumn("_copy", copy).where("_copy = 1").drop("_row", "_copy")
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    rows = documents.select(F.struct("*").alias("given"), row.alias("row")).join(kept.hint("merge"), "row", "left_semi")
+    return rows.withColumn("copy", copy).where("copy = 1").select("given.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

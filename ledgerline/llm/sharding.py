@@ -45,9 +45,10 @@ def with_shard(documents: DataFrame, shards: list[str] | int = SHARDS, key: str
     null is a key like any other.  A column ``shard`` in the input is replaced.
     """
     names = [f"shard-{i}" for i in range(shards)] if isinstance(shards, int) else shards
-    table = pa.table({"_slot": pa.array(range(slots), pa.int64()), "shard": pa.array(lookup_table(names, slots), pa.int32())})
-    placed = documents.drop("shard").withColumn("_slot", F.pmod(F.xxhash64(key), F.lit(slots)))
-    return placed.join(F.broadcast(documents.sparkSession.createDataFrame(table)), "_slot").drop("_slot")
+    table = pa.table({"slot": pa.array(range(slots), pa.int64()), "shard": pa.array(lookup_table(names, slots), pa.int32())})
+    given = F.struct(*[c for c in documents.columns if c != "shard"])
+    placed = documents.select(given.alias("given"), F.pmod(F.xxhash64(key), F.lit(slots)).alias("slot"))
+    return placed.join(F.broadcast(documents.sparkSession.createDataFrame(table)), "slot").select("given.*", "shard")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

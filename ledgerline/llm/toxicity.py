@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hashing import chunks, code_points, lowered, word_runs
@@ -128,16 +128,20 @@ def train(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS)
     return fit([], np.zeros(0)) if model is None else (np.frombuffer(model["weights"], np.float32), model["bias"])
 
 
-def with_toxicity(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """Adds ``toxicity``, from 0 to 1, from the whole text alone; null text counts as empty."""
-    weights, bias = model
-    shared = documents.sparkSession.sparkContext.broadcast((weights, bias))
+def toxicity(spark: SparkSession, model: tuple[np.ndarray, float]) -> Column:
+    """The toxicity of the column ``text``, from 0 to 1, from the whole text alone; null text counts as empty."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
         return pa.array(predict(text.to_pylist(), *shared.value), pa.float64())
 
-    return documents.withColumn("toxicity", score("text"))
+    return score("text")
+
+
+def with_toxicity(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+    """Adds the column ``toxicity``; one of that name in the input is replaced."""
+    return documents.withColumn("toxicity", toxicity(documents.sparkSession, model))
 
 
 def learnable(labels: DataFrame) -> DataFrame:
