@@ -53,4 +53,4 @@ def with_shard(documents: DataFrame, shards: list[str] | int = SHARDS, key: str
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
-    return with_shard(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "shard")
+    return with_shard(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id"))
