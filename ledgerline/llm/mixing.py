@@ -22,6 +22,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCKS = 1024
 SHARDS = 16
 SEED = 11
+# A cut block is sliced into so many ranges of places, a power of two.
+SLICES = 1 << 14
+# Each shard is written in parts of about this many words, or in LEAST_PARTS smaller ones.
+PART_WORDS, LEAST_PARTS = 20_000_000, 64
 
 
 def _chance(*parts: Column) -> Column:
@@ -91,6 +95,28 @@ def shard_quotas(quotas: DataFrame, shards: int) -> DataFrame:
     return nodes.select(F.col("node.low").alias("shard"), F.explode("node.quotas").alias("q")).select("shard", "q.source_id", "q.n")
 
 
+def last_places(cut: DataFrame) -> DataFrame:
+    """Where to stop in the one cut block of each source: ``source_id, upto``.
+
+    ``cut`` has ``source_id, place, size`` and ``room``, the words wanted of the
+    block.  Documents are taken by place until half of the next would be too much.
+    The block is sliced by place first, and only the slice in which it ends is
+    sorted, so no task sorts more than ``1 / SLICES`` of a block.
+    """
+    slices = cut.withColumn("slice", F.shiftright("place", 64 - SLICES.bit_length() + 1))
+    by_slice = Window.partitionBy("source_id").orderBy("slice")
+    ends = (slices.groupBy("source_id", "room", "slice").agg(F.sum("size").alias("words"), F.max("place").alias("top"))
+            .withColumn("before", F.sum("words").over(by_slice) - F.col("words")).withColumn("prior", F.lag("top").over(by_slice))
+            .where("before <= room").groupBy("source_id").agg(F.max(F.struct("slice", "before", "prior")).alias("end"))
+            .select("source_id", "end.*"))
+    places = (slices.join(F.broadcast(ends), ["source_id", "slice"]).groupBy("source_id", "room", "before", "prior", "place")
+              .agg(F.sum("size").alias("words"), F.min("size").alias("least")))
+    ahead = F.col("before") + F.sum("words").over(Window.partitionBy("source_id").orderBy("place")) - F.col("words")
+    taken = places.withColumn("taken", ahead + F.col("least") / 2 <= F.col("room"))
+    return (taken.groupBy("source_id").agg(F.coalesce(F.max(F.when(F.col("taken"), F.col("place"))), F.max("prior")).alias("upto"))
+            .where("upto IS NOT NULL"))
+
+
 def block_draws(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_share: float = 1.5, most: float = 2.0, shards: int = SHARDS) -> DataFrame:
     """What the mix takes from each block.
 
@@ -110,11 +136,9 @@ def block_draws(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_
               .withColumn("cut", (F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
               .withColumn("whole", F.col("passes") + (F.col("before") + F.col("words") <= F.col("rest")).cast("int")))
     blocks = stored(blocks, "block-plan")
-    # In the one cut block of a source, take documents by place until half of the next would be too much.
     cut = blocks.where("cut").select(F.col("source").alias("s"), F.col("block").alias("b"), "source_id", (F.col("rest") - F.col("before")).alias("room"))
     inside = docs.withColumnRenamed("source", "_source").join(F.broadcast(cut), F.col("_source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-    taken = F.sum("size").over(Window.partitionBy("source_id").orderBy("place", "size")) - F.col("size") / 2 <= F.col("room")
-    upto = inside.withColumn("taken", taken).where("taken").groupBy("source_id").agg(F.max("place").alias("upto"))
+    upto = last_places(inside)
     blocks = blocks.join(F.broadcast(upto), "source_id", "left")
     times = F.array_repeat(F.lit(None).cast("long"), F.col("whole"))
     entries = F.when(F.col("cut") & F.col("upto").isNotNull(), F.array_append(times, F.col("upto"))).otherwise(times)
@@ -147,10 +171,13 @@ def mixed_rows(documents: DataFrame, **options) -> DataFrame:
     Rows are sorted by shard and, in it, by a random order.  Documents without
     words are taken with their block.  Options are those of :func:`block_draws`.
     """
-    draws = block_draws(stored(sizes(documents), "sizes"), **options)
+    sized = stored(sizes(documents), "sizes")
+    draws = block_draws(sized, **options)
+    words = sized.agg(F.sum("size")).first()[0] or 0
+    parts = max(LEAST_PARTS, words // (PART_WORDS * options.get("shards", SHARDS)))
     keyed = _with_draws(documents.select(F.struct("*").alias("given"), "doc_id", "source"), draws)
     copies = keyed.select("given", "place", F.posexplode("shards").alias("copy", "shard")).withColumn("order", F.xxhash64(F.lit(SEED), "place", "copy"))
-    return copies.repartition("shard", F.pmod("order", F.lit(64))).sortWithinPartitions("shard", "order").select("given", "shard")
+    return copies.repartition("shard", F.pmod("order", F.lit(parts))).sortWithinPartitions("shard", "order").select("given", "shard")
 
 
 def mix(documents: DataFrame, **options) -> DataFrame:
