@@ -3,9 +3,10 @@
 Vectors are sorted so that alike ones are neighbours and cut into blocks.  A
 block keeps its vectors together (its forward index) and the largest and least
 value of each component.  For a query, the sum over components of the largest
-possible product bounds every score in the block.  Each query first scores the
-block of the highest bound.  Its k-th score then rules out all blocks whose
-bound is lower, and only the others are scored, so the result is exact.
+possible product bounds every score in the block.  Each query takes the blocks in
+the order of their bounds: first one, then four more, then sixteen.  After each
+turn its k-th score so far has risen, and the search ends when no bound of the
+blocks left reaches it, so the result is exact.
 """
 
 from __future__ import annotations
@@ -21,6 +22,14 @@ from ledgerline.llm.storage import stored
 
 BLOCK_ROWS = 1024
 PACK_ROWS = 256
+# Summaries of so many blocks are laid side by side.
+PAGE_BLOCKS = 256
+# Each turn of a search takes so many times the blocks of the one before.
+GROWTH = 4
+# Packs, pages and blocks are matrices, so few go to Python at once.
+MATRICES = 16
+_LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+FOUND = "pack bigint, place int, query_id bigint, vec_id bigint, score bigint"
 PACKED = "pack bigint, ids binary, matrix binary, width int, most binary, least binary"
 
 
@@ -42,9 +51,10 @@ def _packed(rows: DataFrame, size: int) -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector").mapInArrow(pack, PACKED)
 
 
-def _read(data: bytes, width: int | None = None) -> np.ndarray:
+def _read(data: bytes, rows: int | None = None) -> np.ndarray:
+    """Stored integers, as a matrix of so many rows if given (empty vectors make rows without columns)."""
     flat = np.frombuffer(data, np.int64)
-    return flat if width is None else flat.reshape(-1, width) if width else np.zeros((0, 0), np.int64)
+    return flat if rows is None else flat.reshape(rows, len(flat) // max(rows, 1))
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -56,25 +66,51 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
-def _bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each query of a pack, the highest score that the block could hold."""
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summaries of many blocks as two matrices, with the blocks in ascending order."""
     for batch in batches:
-        for row in batch.to_pylist():
-            queries, block = _read(row["matrix"], row["width"]), np.stack([_read(row["most"]), _read(row["least"])])
-            bound = products(np.maximum(queries, 0), block[:1]) + products(np.minimum(queries, 0), block[1:])
-            n = len(queries)
+        for start in range(0, batch.num_rows, PAGE_BLOCKS):
+            rows = sorted(batch.slice(start, PAGE_BLOCKS).to_pylist(), key=lambda r: r["block"])
+            width = max(r["width"] for r in rows)
+            sides = np.zeros((2, len(rows), width), np.int64)
+            for i, row in enumerate(rows):
+                sides[0, i, : row["width"]], sides[1, i, : row["width"]] = _read(row["most"]), _read(row["least"])
             yield pa.RecordBatch.from_pydict({
-                "pack": pa.array(np.full(n, row["pack"])), "place": pa.array(np.arange(n, dtype=np.int32)),
-                "block": pa.array(np.full(n, row["block"])), "bound": pa.array(bound[:, 0])})
+                "blocks": [np.array([r["block"] for r in rows], np.int64).tobytes()],
+                "most": [sides[0].tobytes()], "least": [sides[1].tobytes()]})
+
+
+def _next_blocks(count: int):
+    """For each open query of a pack, up to ``count`` blocks of a page that come next in its search."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                names = _read(row["ids"])
+                queries = _read(row["matrix"], len(names))
+                whole = ((place, _LOWEST, _HIGHEST, _HIGHEST) for place in range(len(names)))
+                begun = row["open"] and ((o["place"], o["kth"], o["bound"], o["block"]) for o in row["open"])
+                places, kth, last_bound, last_block = np.array(list(begun or whole), np.int64).T[:, :, None]
+                blocks = _read(row["blocks"])
+                most, least, own = _read(row["most"], len(blocks)), _read(row["least"], len(blocks)), queries[places[:, 0]]
+                bounds = products(np.maximum(own, 0), most) + products(np.minimum(own, 0), least)
+                left = (bounds < last_bound) | ((bounds == last_bound) & (blocks < last_block))
+                left &= bounds >= kth
+                best = np.argsort(np.where(left, bounds, _LOWEST), axis=1, kind="stable")[:, -count:]
+                query, at = np.nonzero(np.take_along_axis(left, best, 1))
+                block = best[query, at]
+                yield pa.RecordBatch.from_pydict({
+                    "pack": pa.array(np.full(len(query), row["pack"], np.int64)), "place": pa.array(places[query, 0].astype(np.int32)),
+                    "block": pa.array(blocks[block]), "bound": pa.array(bounds[query, block])})
+    return choose
 
 
 def _scored(k: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                places, ids = np.sort(row["places"]), _read(row["block_ids"])
-                queries, names = _read(row["matrix"], row["width"])[places], _read(row["ids"])[places]
-                scores = products(queries, _read(row["block_matrix"], row["block_width"]))
+                places, ids, names = np.sort(row["places"]), _read(row["block_ids"]), _read(row["ids"])
+                queries, names = _read(row["matrix"], len(names))[places], names[places]
+                scores = products(queries, _read(row["block_matrix"], len(ids)))
                 out = []
                 for place, name, own in zip(places, names, scores, strict=True):
                     other = np.flatnonzero(ids != name)
@@ -97,6 +133,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of integers; scores
     must fit 64 bits.  Rows with nulls, in or for the vector, take no part, and
     a query never finds its own ``vec_id``.  Ties go to the smaller ``vec_id``.
+    A query row given twice is answered twice.
     Returns ``query_id, rank, vec_id, score``; fewer than ``k`` candidates give
     fewer rows.
     """
@@ -108,24 +145,30 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     alike = alike.repartitionByRange("leading", "vec_id").sortWithinPartitions("leading", "vec_id")
     blocks = stored(_packed(alike, BLOCK_ROWS), "blocks").withColumnRenamed("pack", "block")
     packs = stored(_packed(clean(queries), PACK_ROWS), "queries")
-    # The stated queries meet the summaries of all blocks, a pack at a time.
-    bounds = stored(packs.select("pack", "matrix", "width").crossJoin(blocks.select("block", "most", "least"))
-                    .mapInArrow(_bounds, "pack bigint, place int, block bigint, bound bigint"), "bounds")
-
-    def scores(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.groupBy("pack", "block").agg(F.collect_list("place").alias("places"))
-        forward = blocks.select("block", F.col("ids").alias("block_ids"), F.col("matrix").alias("block_matrix"), F.col("width").alias("block_width"))
-        return (wanted.join(packs.select("pack", "ids", "matrix", "width"), "pack").join(forward, "block")
-                .mapInArrow(_scored(k), "pack bigint, place int, query_id bigint, vec_id bigint, score bigint"))
-
-    first = bounds.groupBy("pack", "place").agg(F.max_by("block", F.struct("bound", "block")).alias("block"))
-    found = stored(scores(first), "first")
-    kth = found.groupBy("pack", "place").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
-    others = (bounds.join(first.withColumnRenamed("block", "done"), ["pack", "place"]).where("block != done")
-              .join(kth, ["pack", "place"], "left").where("kth IS NULL OR bound >= kth"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.union(scores(others)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    pages = stored(blocks.select("block", "width", "most", "least").mapInArrow(_pages, "blocks binary, most binary, least binary"), "pages")
+    forward = blocks.select("block", F.col("ids").alias("block_ids"), F.col("matrix").alias("block_matrix"))
+    packs = packs.select("pack", "ids", "matrix")
+    query = Window.partitionBy("pack", "place")
+    rank = F.row_number().over(query.orderBy(F.desc("score"), "vec_id"))
+    found, count = queries.sparkSession.createDataFrame([], FOUND), 1
+    asked = packs.withColumn("open", F.lit(None).cast("array<struct<place:int,kth:bigint,bound:bigint,block:bigint>>"))
+    while True:
+        # The stated queries meet the summaries of all blocks, a pack and a page at a time.
+        nearest = asked.crossJoin(pages).mapInArrow(_next_blocks(count), "pack bigint, place int, block bigint, bound bigint")
+        turn = F.row_number().over(query.orderBy(F.desc("bound"), F.desc("block")))
+        chosen = stored(nearest.withColumn("turn", turn).where(F.col("turn") <= count).drop("turn"), "chosen", MATRICES)
+        if chosen.isEmpty():
+            break
+        scores = (chosen.groupBy("pack", "block").agg(F.collect_list("place").alias("places")).join(packs, "pack").join(forward, "block")
+                  .mapInArrow(_scored(k), FOUND))
+        found = stored(found.union(scores).withColumn("rank", rank).where(F.col("rank") <= k).drop("rank"), "found", MATRICES)
+        kth = found.groupBy("pack", "place").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
+        # A query that got fewer blocks than it could take has none left.
+        last = chosen.groupBy("pack", "place").agg(F.min(F.struct("bound", "block")).alias("last"), F.count("*").alias("n")).where(F.col("n") == count)
+        open_ = last.join(kth, ["pack", "place"], "left").groupBy("pack").agg(F.collect_list(
+            F.struct("place", F.coalesce("kth", F.lit(_LOWEST)).alias("kth"), "last.bound", "last.block")).alias("open"))
+        asked, count = packs.join(open_, "pack"), count * GROWTH
+    return found.withColumn("rank", rank).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

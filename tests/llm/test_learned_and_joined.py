@@ -47,6 +47,40 @@ def test_search_equals_brute_force(spark):
     assert search.products(big, np.array([[2**22, 1]], np.int64))[0, 0] == 2**62 + 3
 
 
+def test_search_raises_its_bar_as_it_goes(spark, monkeypatch):
+    """Blocks of one direction each, of which the first has the highest bound but no high score."""
+    rng = np.random.default_rng(5)
+    matrix = np.zeros((2000, 20), np.int64)
+    for i in range(20):
+        matrix[100 * i: 100 * i + 100, i] = rng.integers(500, 600, 100) + 10 * i
+    matrix[:100, 1:] = np.where(rng.random((100, 19)) < 0.05, 400, 0)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, vector array<long>")
+    chosen, keep = [], search.stored
+
+    def recorded(df, name, *options):
+        table = keep(df, name, *options)
+        chosen.extend([table] if name == "chosen" else [])
+        return table
+
+    monkeypatch.setattr(search, "stored", recorded)
+    monkeypatch.setattr(search, "BLOCK_ROWS", 50)
+    queries = np.arange(20) % 3 + 1
+    asked = spark.createDataFrame([(-1, queries.tolist()), (-2, queries.tolist()), (-3, [])], "vec_id long, vector array<long>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in search.top_k(asked, vectors).collect()}
+    scores = matrix @ queries
+    best = [(i, scores[i]) for i in np.lexsort((np.arange(2000), -scores))[:5]]
+    assert [got[-1, r] for r in range(1, 6)] == [got[-2, r] for r in range(1, 6)] == best
+    assert [got[-3, r] for r in range(1, 6)] == [(i, 0) for i in range(5)]
+    counts = [t.where("bound > 0").count() for t in chosen]
+    assert counts[0] == 2 and sum(counts) < 2 * 40 / 2
+
+
+def test_search_without_queries_or_vectors(spark):
+    vectors = spark.createDataFrame([(1, [1, 2]), (2, [3])], "vec_id long, vector array<long>")
+    assert search.top_k(vectors.limit(0), vectors).count() == search.top_k(vectors, vectors.limit(0)).count() == 0
+    assert [tuple(r) for r in search.top_k(vectors, vectors).orderBy("query_id").collect()] == [(1, 1, 2, 3), (2, 1, 1, 3)]
+
+
 def test_other_numbers_and_names_are_still_the_same_question(spark):
     item = "Yesterday my friend Alice buys 5 apples for 2 dollars each, and then Alice sells 3.5 apples to her brother Bob."
     docs = [(1, "Once, my friend Carol buys 17 apples for 3 dollars each, and then Carol sells 4 apples to her brother Dan."),
