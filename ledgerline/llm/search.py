@@ -4,7 +4,7 @@ Vectors are sorted so that alike ones are neighbours and cut into blocks.  A
 block keeps its vectors together (its forward index) and the largest and least
 value of each component.  For a query, the sum over components of the largest
 possible product bounds every score in the block.  Each query takes the blocks in
-the order of their bounds: first one, then four more, then sixteen.  After each
+the order of their bounds: first one, then sixteen more, and so on.  After each
 turn its k-th score so far has risen, and the search ends when no bound of the
 blocks left reaches it, so the result is exact.
 """
@@ -24,8 +24,8 @@ BLOCK_ROWS = 1024
 PACK_ROWS = 256
 # Summaries of so many blocks are laid side by side.
 PAGE_BLOCKS = 256
-# Each turn of a search takes so many times the blocks of the one before.
-GROWTH = 4
+# Each turn of a search takes so many times the blocks of the one before; each reads all summaries again.
+GROWTH = 16
 # Packs, pages and blocks are matrices, so few go to Python at once.
 MATRICES = 16
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
@@ -162,10 +162,11 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
         scores = (chosen.groupBy("pack", "block").agg(F.collect_list("place").alias("places")).join(packs, "pack").join(forward, "block")
                   .mapInArrow(_scored(k), FOUND))
         found = stored(found.union(scores).withColumn("rank", rank).where(F.col("rank") <= k).drop("rank"), "found", MATRICES)
-        kth = found.groupBy("pack", "place").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
         # A query that got fewer blocks than it could take has none left.
-        last = chosen.groupBy("pack", "place").agg(F.min(F.struct("bound", "block")).alias("last"), F.count("*").alias("n")).where(F.col("n") == count)
-        open_ = last.join(kth, ["pack", "place"], "left").groupBy("pack").agg(F.collect_list(
+        so_far = (chosen.select("pack", "place", F.struct("bound", "block").alias("last"), F.lit(None).cast("long").alias("score"))
+                  .union(found.select("pack", "place", F.lit(None), "score")).groupBy("pack", "place")
+                  .agg(F.min("last").alias("last"), F.count("last").alias("n"), F.when(F.count("score") == k, F.min("score")).alias("kth")))
+        open_ = so_far.where(F.col("n") == count).groupBy("pack").agg(F.collect_list(
             F.struct("place", F.coalesce("kth", F.lit(_LOWEST)).alias("kth"), "last.bound", "last.block")).alias("open"))
         asked, count = packs.join(open_, "pack"), count * GROWTH
     return found.withColumn("rank", rank).select("query_id", "rank", "vec_id", "score")
