@@ -120,6 +120,18 @@ def test_quarantine_sets_aside_bad_lines_with_their_numbers(spark, tmp_path):
     assert good.count() == 4
 
 
+def test_an_extract_in_parts_is_numbered_through(spark, tmp_path):
+    # Made-up sales lines for the test, two of them deliberately broken.
+    bad = ["SO2,P-1,7,x,0,0,1.0,1,1.0", "SO3,P-1,7"]
+    folder = tmp_path / "sales.csv"
+    folder.mkdir()
+    for i, lines in enumerate([[HEADER], [HEADER, GOOD, bad[0]], [HEADER], [HEADER, GOOD, GOOD, bad[1]]]):
+        _write_lines(str(folder / f"part-0000{i}.csv"), lines)
+    out = W.ingest_sales_quarantine(spark, str(folder), str(tmp_path / "wh"))
+    assert sorted((r.line_number, r.raw_line) for r in out.collect()) == [(3, bad[0]), (6, bad[1])]
+    assert W.Warehouse(spark, str(tmp_path / "wh")).read("bronze", "crm_sales_details").count() == 3
+
+
 def test_numbered_lines_across_many_splits(spark, tmp_path):
     path = str(tmp_path / "big.txt")
     _write_lines(path, [f"line {i:06d}" for i in range(1, 20001)])
