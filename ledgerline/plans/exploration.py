@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -20,6 +21,7 @@ from ledgerline.operators.forecast import linear_trend, month_index, seasonal_fo
 from ledgerline.operators.itemsets import association_rules, baskets, frequent_itemsets
 from ledgerline.plans.analytics import rfm_table
 from ledgerline.plans.gold import Gold
+from ledgerline.session import work_root
 
 # First month of the sales history; trend x values count months from it.
 TREND_ORIGIN = dt.date(2015, 1, 1)
@@ -93,9 +95,14 @@ def customer_clusters(gold: Gold, k: int = 4, as_of: dt.date | str = DEFAULT_AS_
     """Behavioural clusters of customers from recency, frequency and spend.
 
     Features are log-scaled (spend and order counts are heavy-tailed) and
-    standardized, then grouped by Spark's distributed k-means.
+    standardized, then grouped by Spark's distributed k-means.  Both steps and
+    the result read the customers' figures, so these are stored first.
     """
-    t = rfm_table(gold, as_of).select(
+    figures = rfm_table(gold, as_of)
+    spark = figures.sparkSession
+    folder = f"{work_root(spark, 'clusters')}/{uuid.uuid4().hex}"
+    figures.write.parquet(folder)
+    t = spark.read.schema(figures.schema).parquet(folder).select(
         "customer_id", "recency_days", "frequency", "monetary",
         F.log1p(F.greatest(F.col("recency_days").cast("double"), F.lit(0.0))).alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),

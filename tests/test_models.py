@@ -111,3 +111,8 @@ def test_customer_clusters_cover_every_customer_once(spark, sf_small):
     expected = lines.where("order_date IS NOT NULL AND customer_id IS NOT NULL").select("customer_id").distinct().count()
     assert len(ids) == len(set(ids)) == expected
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+def test_customer_clusters_read_stored_figures_and_not_the_sales_again(spark, sf_small):
+    files = catalog.customer_clusters(spark, sf_small).inputFiles()
+    assert files and not any("crm_sales_details" in f for f in files)
