@@ -5,15 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _row_hash(columns: Sequence[str], seed: int) -> Column:
-    """A hash of the whole row; Spark's hash passes over NULLs, so their places are hashed too."""
-    return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])
-
-
 def delivery_difference(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct rows that two deliveries hold in different numbers, with ``change`` and ``copies``.
 
@@ -22,20 +17,19 @@ def delivery_difference(before: DataFrame, after: DataFrame, keys: Sequence[str]
     and ``old value``.  NULL equals NULL, and ``copies`` counts repeats.  Both tables need
     the same columns, none of them named like those of the result.
 
-    Only a 128-bit hash of each row is shuffled to compare the deliveries; whole
-    rows move only where the numbers of a hash differ.
+    Each distinct row is shuffled once to compare the deliveries; after that, only
+    changed rows move.
     """
     columns = before.columns
     sides = [t.select(*columns).withColumn("_sign", F.lit(sign)) for t, sign in ((before, -1), (after, 1))]
-    rows = sides[0].union(sides[1]).withColumns({"_h1": _row_hash(columns, 1), "_h2": _row_hash(columns, 2)})
-    moved = rows.groupBy("_h1", "_h2").agg(F.sum("_sign").alias("_moved")).where("_moved != 0").drop("_moved")
-    changed = rows.join(moved, ["_h1", "_h2"], "left_semi").groupBy(*columns).agg(F.sum("_sign").alias("_moved")).where("_moved != 0")
-    both = changed.groupBy(*keys).agg((F.min("_moved") * F.max("_moved") < 0).alias("_both")).where("_both")
-    # NULL keys join nothing, so rows with one are never corrections.
-    corrected = changed.join(both, list(keys), "left")
+    changed = sides[0].union(sides[1]).groupBy(*columns).agg(F.sum("_sign").alias("_moved")).where("_moved != 0")
+    # Rows with a NULL key are never corrections, so each stands alone.
+    unkeyed = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    alike = Window.partitionBy(*keys, F.when(unkeyed, F.xxhash64(*columns)))
+    corrected = ~unkeyed & (F.min("_moved").over(alike) < 0) & (F.max("_moved").over(alike) > 0)
     pick = lambda new, old: F.when(F.col("_moved") > 0, new).otherwise(old)
-    change = F.when(F.col("_both"), pick("new value", "old value")).otherwise(pick("added", "removed"))
-    return corrected.select(*columns, change.alias("change"), F.abs("_moved").alias("copies"))
+    change = F.when(corrected, pick("new value", "old value")).otherwise(pick("added", "removed"))
+    return changed.select(*columns, change.alias("change"), F.abs("_moved").alias("copies"))
 
 
 def apply_difference(before: DataFrame, difference: DataFrame) -> DataFrame:

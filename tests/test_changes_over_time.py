@@ -72,3 +72,9 @@ def test_distinct_customers_of_any_period(spark, sf_small, tmp_path):
             assert abs(r[f"customers_{n}_days"] - exact(r.day, n)) <= 0.05 * exact(r.day, n)
     assert abs(customers_between(spark, table, "2018-03-05", "2022-01-01") - exact(dt.date(2022, 1, 1), 1399)) <= 0.05 * exact(dt.date(2022, 1, 1), 1399)
     assert customers_between(spark, table, "1999-01-01", "1999-02-01") == 0
+
+
+def test_a_difference_joins_no_whole_deliveries(spark):
+    table = spark.createDataFrame([], ROW)
+    plan = delivery_difference(table, table.limit(1), ["number", "product"])._jdf.queryExecution().analyzed().toString()
+    assert "Join" not in plan
