@@ -57,6 +57,20 @@ def _least_linked(links: DataFrame) -> DataFrame:
         least = nearer.join(nearer.select(F.col("id").alias("least"), F.col("least").alias("next")), "least").select("id", F.col("next").alias("least"))
 
 
+def similar_pairs(names: DataFrame) -> DataFrame:
+    """Pairs of ids, ``a`` below ``b``, from rows of ``id, name, birthday`` that are one person."""
+    forms = F.array(F.col("name"))
+    for _ in range(ERRORS):
+        forms = _shortened(forms)
+    # There are many forms, so they travel without the names; these are fetched for the pairs that share a form.
+    keyed = names.select("id", F.explode(F.transform(forms, lambda s: F.xxhash64("birthday", s))).alias("form"))
+    pairs = keyed.withColumnRenamed("id", "a").join(keyed.withColumnRenamed("id", "b"), "form").where("a < b").select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(names.select(F.col("id").alias(side), F.struct("birthday", "name").alias(f"{side}_is")), side)
+    close = (F.col("a_is.birthday") == F.col("b_is.birthday")) & F.levenshtein("a_is.name", "b_is.name", ERRORS).between(0, ERRORS)
+    return pairs.where(close).select("a", "b").distinct()
+
+
 def duplicate_people(records: DataFrame) -> DataFrame:
     """``customer_id, kept_id`` of every record that matches another; ``kept_id`` is the person's smallest id.
 
@@ -67,12 +81,5 @@ def duplicate_people(records: DataFrame) -> DataFrame:
     named = known.select("customer_id", "birthday", F.lower(F.concat_ws(" ", "first_name", "last_name")).alias("name"))
     # Records of equal names are one from here on, however many they are.
     names = named.groupBy("birthday", "name").agg(F.min("customer_id").alias("id"), F.count_distinct("customer_id").alias("records"))
-    forms = F.array(F.col("name"))
-    for _ in range(ERRORS):
-        forms = _shortened(forms)
-    keyed = names.select("id", "name", "birthday", F.explode(F.transform(forms, lambda s: F.xxhash64("birthday", s))).alias("form"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    close = (F.col("a.birthday") == F.col("b.birthday")) & F.levenshtein("a.name", "b.name", ERRORS).between(0, ERRORS)
-    links = a.join(b, (F.col("a.form") == F.col("b.form")) & (F.col("a.id") < F.col("b.id")) & close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    people = names.join(_least_linked(links), "id", "left").where("least IS NOT NULL OR records > 1")
+    people = names.join(_least_linked(similar_pairs(names)), "id", "left").where("least IS NOT NULL OR records > 1")
     return named.join(people.select("birthday", "name", F.coalesce("least", "id").alias("kept_id")), ["birthday", "name"]).select("customer_id", "kept_id").distinct()

@@ -2,8 +2,9 @@
 
 import datetime as dt
 import random
+import re
 
-from ledgerline.plans.duplicate_people import _least_linked, duplicate_people
+from ledgerline.plans.duplicate_people import _least_linked, duplicate_people, similar_pairs
 
 
 def distance(a, b):
@@ -39,3 +40,11 @@ def test_long_chains_lead_to_their_least_id(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 60), (55, 60)]
     found = {r.id: r.least for r in _least_linked(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 1 for i in range(1, 31)}, 50: 50, 55: 50, 60: 50}
+
+
+def test_forms_travel_without_the_names(spark):
+    names = spark.createDataFrame([(1, "ann smith", "1970-01-01"), (2, "an smth", "1970-01-01"), (3, "ann smith", "1970-01-02")], "id long, name string, birthday string")
+    pairs = similar_pairs(names)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+    made = re.findall(r"Generate explode.*, (\[[^]]*\]), false, \[form#", pairs._jdf.queryExecution().optimizedPlan().toString() + pairs._jdf.queryExecution().executedPlan().toString())
+    assert made and all(re.fullmatch(r"\[id#\d+L?\]", kept) for kept in made)
