@@ -8,6 +8,7 @@ recent and how frequent they were.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF, as_date
+from ledgerline.session import work_root
 
 DAYS = 90
 RECENT = (180, 730)
@@ -27,12 +29,12 @@ YEARS = 3
 def order_history(orders: DataFrame, days: int = DAYS) -> DataFrame:
     """What each customer had done before a day, as inputs of the model, and whether they ordered after it.
 
-    ``orders`` has ``customer_id, order_number, day, cut``; the history ends
+    ``orders`` has ``customer_id, day, orders, cut``, the number of orders by customer and day; the history ends
     before ``cut``, and ``returned`` says if there is an order on the ``days`` days
     from then.  Customers without an order before ``cut`` have no row.
     """
     age = F.datediff("cut", "day")
-    within = lambda first, last: F.count_if((age > first) & (age <= last))
+    within = lambda first, last: F.sum(F.when((age > first) & (age <= last), F.col("orders")).otherwise(0))
     found = orders.groupBy("customer_id", "cut").agg(
         within(0, 1 << 30).alias("orders"), F.min(F.when(age > 0, age)).alias("last"), F.max(age).alias("first"),
         *[within(0, n).alias(f"orders_{n}") for n in RECENT],
@@ -53,7 +55,13 @@ def return_probability(sales: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, d
     # An order counts once, on its first day.
     orders = (sales.where(F.col("sls_cust_id").isNotNull() & (F.col("sls_order_dt") < today))
               .groupBy(F.col("sls_cust_id").alias("customer_id"), F.col("sls_ord_num").alias("order_number")).agg(F.min("sls_order_dt").alias("day")))
-    history = order_history(orders.withColumn("cut", F.explode(F.array(*[F.add_months(today, -12 * n) for n in range(YEARS + 1)]))), days)
+    # Summed by day, the orders of a customer are few enough for one task, however large the account.
+    by_day = orders.groupBy("customer_id", "day").agg(F.count("*").alias("orders")).repartition("customer_id")
+    history = order_history(by_day.withColumn("cut", F.explode(F.array(*[F.add_months(today, -12 * n) for n in range(YEARS + 1)]))), days)
+    # Fitting reads the history many times, so it is written once.
+    folder = f"{work_root(sales.sparkSession, 'return-probability')}/{uuid.uuid4().hex}"
+    history.write.parquet(folder)
+    history = sales.sparkSession.read.schema(history.schema).parquet(folder)
     inputs = VectorAssembler(inputCols=[c for c in history.columns if c.startswith("input")], outputCol="inputs").transform(history)
     past = inputs.where(F.col("cut") < today).withColumn("weight", F.pow(F.lit(0.5), F.year(today) - F.year("cut") - 1))
     present = inputs.where(F.col("cut") == today)

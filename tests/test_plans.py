@@ -40,3 +40,7 @@ def test_single_partition_only_over_aggregated_rows(spark, sf_small, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "Aggregate" in lines[i + 1], "\n".join(lines[i:i + 3])
+
+
+def test_fitted_return_probabilities_read_a_stored_history(spark, sf_small):
+    assert "sls_ord_num" not in plan(catalog.customer_return_probability(spark, sf_small))
