@@ -24,14 +24,11 @@ def _events(spans: DataFrame, **measures: Column) -> DataFrame:
     return events.groupBy("end.day").agg(*[F.sum(F.col(n) * F.col("end.sign")).alias(n) for n in measures])
 
 
-def _joined_spans(spans: DataFrame, key: str) -> DataFrame:
-    """The spans of each key, those that touch or overlap made one."""
-    spans = spans.where(F.col(key).isNotNull()).groupBy(key, "first").agg(F.max("after").alias("after"))
+def _uncovered(spans: DataFrame, key: str) -> DataFrame:
+    """The spans of each key, each without the days that those starting before it cover."""
     earlier = Window.partitionBy(key).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(key).orderBy("first")
-    starts = F.coalesce(F.col("first") > F.max("after").over(earlier), F.lit(True))
-    numbered = spans.withColumn("_starts", starts.cast("int")).withColumn("_span", F.sum("_starts").over(so_far))
-    return numbered.groupBy(key, "_span").agg(F.min("first").alias("first"), F.max("after").alias("after"))
+    spans = spans.where(F.col(key).isNotNull()).select(key, "first", "after", F.max("after").over(earlier).alias("_covered"))
+    return spans.select(F.greatest("first", "_covered").alias("first"), "after").where("first < after")
 
 
 def open_orders_by_day(sales: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -43,7 +40,7 @@ def open_orders_by_day(sales: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -
     """
     spans = sales.where("sls_ship_dt > sls_order_dt").select("sls_ord_num", F.col("sls_order_dt").alias("first"), F.col("sls_ship_dt").alias("after"), F.col("sls_sales").try_cast(MONEY).alias("sales"))
     lines = _events(spans, open_lines=F.lit(1), open_sales=F.coalesce("sales", F.lit(0).cast(MONEY)))
-    orders = _events(_joined_spans(spans, "sls_ord_num"), open_orders=F.lit(1))
+    orders = _events(_uncovered(spans, "sls_ord_num"), open_orders=F.lit(1))
     last = F.date_sub(F.lit(as_date(as_of)), 1)
     days = spans.agg(F.min("first").alias("start")).where(F.col("start") <= last).select(F.explode(F.sequence("start", last)).alias("day"))
     # One row per calendar day from here on.

@@ -42,5 +42,10 @@ def test_single_partition_only_over_aggregated_rows(spark, sf_small, name):
             assert "Aggregate" in lines[i + 1], "\n".join(lines[i:i + 3])
 
 
+def test_open_orders_take_one_pass_over_the_spans_of_orders(spark, sf_small):
+    windows = re.findall(r"\bWindow \[.*", plan(catalog.open_orders_by_day(spark, sf_small)))
+    assert len([w for w in windows if "sls_ord_num" in w]) == 1
+
+
 def test_fitted_return_probabilities_read_a_stored_history(spark, sf_small):
     assert "sls_ord_num" not in plan(catalog.customer_return_probability(spark, sf_small))
