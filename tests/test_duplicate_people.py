@@ -46,5 +46,5 @@ def test_forms_travel_without_the_names(spark):
     names = spark.createDataFrame([(1, "ann smith", "1970-01-01"), (2, "an smth", "1970-01-01"), (3, "ann smith", "1970-01-02")], "id long, name string, birthday string")
     pairs = similar_pairs(names)
     assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
-    made = re.findall(r"Generate explode.*, (\[[^]]*\]), false, \[form#", pairs._jdf.queryExecution().optimizedPlan().toString() + pairs._jdf.queryExecution().executedPlan().toString())
+    made = re.findall(r"Generate explode.*, (\[[^]]*\]), false, \[form#", pairs._jdf.queryExecution().executedPlan().toString())
     assert made and all(re.fullmatch(r"\[id#\d+L?\]", kept) for kept in made)
