@@ -97,6 +97,13 @@ def test_itemsets_and_rules_match_brute_force(spark):
         assert np.allclose(rules[k], vals)
 
 
+def test_itemsets_split_orders_over_all_shuffle_partitions(spark):
+    orders = baskets(spark.createDataFrame([(f"SO{i // 2}", f"P{i % 3}") for i in range(60)], "o string, p string"), "o", "p")
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    assert frequent_itemsets(orders, 0.1).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merging
+
+
 def test_linear_trend_matches_numpy(spark):
     rnd = random.Random(2)
     rows = [(g, x, 100.0 + 3.5 * x + rnd.gauss(0, 5)) for g in ("a", None) for x in range(0, 40, 3)]
