@@ -100,7 +100,8 @@ def test_itemsets_and_rules_match_brute_force(spark):
 def test_itemsets_split_orders_over_all_shuffle_partitions(spark):
     orders = baskets(spark.createDataFrame([(f"SO{i // 2}", f"P{i % 3}") for i in range(60)], "o string, p string"), "o", "p")
     merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    assert frequent_itemsets(orders, 0.1).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for found in (frequent_itemsets(orders, 0.1), association_rules(orders, 0.1, 0.1)):
+        assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merging
 
 
