@@ -65,18 +65,19 @@ def product_report(gold: Gold) -> DataFrame:
 
     As in :func:`customer_report`, line measures use fixed-width aggregates
     and the name, category and cost come from the dimension grouped by
-    product number.
+    product number.  Orders and customers are counted in an aggregate each:
+    two distinct counts in one would hold every line three times.
     """
-    lines = (gold.lines(customer_cols=["customer_key"], product_cols=["product_number"])
-             .where(F.col("order_date").isNotNull() & F.col("product_number").isNotNull()))
-    per = lines.groupBy("product_number").agg(
-        F.countDistinct("order_number").alias("total_orders"),
+    sold = F.col("order_date").isNotNull() & F.col("product_number").isNotNull()
+    orders = gold.lines(product_cols=["product_number"]).where(sold).groupBy("product_number").agg(
+        F.countDistinct("order_number").alias("total_orders"))
+    per = gold.lines(customer_cols=["customer_key"], product_cols=["product_number"]).where(sold).groupBy("product_number").agg(
         F.countDistinct("customer_key").alias("total_customers"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
-    )
+    ).join(orders, "product_number")
     what = gold.products_with("product_number", "product_name", "category", "cost").groupBy("product_number").agg(
         F.max(F.struct("product_name", "category", "cost")).alias("_p"))
     qty = F.col("total_quantity")

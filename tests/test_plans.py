@@ -49,3 +49,8 @@ def test_open_orders_take_one_pass_over_the_spans_of_orders(spark, sf_small):
 
 def test_fitted_return_probabilities_read_a_stored_history(spark, sf_small):
     assert "sls_ord_num" not in plan(catalog.customer_return_probability(spark, sf_small))
+
+
+def test_product_report_keeps_no_copies_of_lines(spark, sf_small):
+    """Several distinct counts in one aggregate would copy each line per count."""
+    assert "Expand" not in plan(catalog.product_report(spark, sf_small))
