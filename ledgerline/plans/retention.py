@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -69,4 +69,6 @@ def return_probability(sales: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, d
     if not 0 < seen["returned"] < seen["n"]:
         return present.select("customer_id", F.lit((seen["returned"] + 1) / (seen["n"] + 2)).alias("return_probability"))
     model = LogisticRegression(featuresCol="inputs", labelCol="returned", weightCol="weight", regParam=REG).fit(past)
-    return model.transform(present).select("customer_id", vector_to_array("probability")[1].alias("return_probability"))
+    # A fitted model holds its session, which tasks can't get once any write has been observed; a loaded one does not.
+    model.save(f"{folder}-model")
+    return LogisticRegressionModel.load(f"{folder}-model").transform(present).select("customer_id", vector_to_array("probability")[1].alias("return_probability"))

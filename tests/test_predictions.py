@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from ledgerline.plans.recommendations import recommended_products
 from ledgerline.plans.retention import return_probability
 
@@ -10,6 +13,8 @@ SALES, PURCHASES = "sls_cust_id long, sls_ord_num string, sls_order_dt date", "c
 
 
 def test_regular_customers_return_and_later_lines_change_nothing(spark):
+    # Loads in the same session observe what they write.
+    spark.range(1).observe(Observation(), F.count("*").alias("rows")).collect()
     rng, rows = random.Random(4), []
     for customer in range(120):
         # Even ones order every month, odd ones about once in two years.
