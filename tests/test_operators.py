@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from ledgerline.operators.forecast import linear_trend, seasonal_forecast
@@ -105,6 +106,16 @@ def test_itemsets_split_orders_over_all_shuffle_partitions(spark):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merging
 
 
+def test_itemsets_are_fitted_on_cached_columns(spark, monkeypatch):
+    orders = baskets(spark.createDataFrame([(f"SO{i // 2}", f"P{i % 3}") for i in range(60)], "o string, p string"), "o", "p")
+    fitted, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, rows: fitted.append((rows, rows.storageLevel.useMemory)) or fit(self, rows))
+    assert frequent_itemsets(orders, 0.1).count() == 6
+    assert association_rules(orders, 0.1, 0.1).count() == 6
+    assert [cached for _, cached in fitted] == [True, True]
+    assert not any(rows.storageLevel.useMemory for rows, _ in fitted)
+
+
 def test_linear_trend_matches_numpy(spark):
     rnd = random.Random(2)
     rows = [(g, x, 100.0 + 3.5 * x + rnd.gauss(0, 5)) for g in ("a", None) for x in range(0, 40, 3)]
