@@ -39,6 +39,7 @@ from ledgerline.plans import reports as R
 from ledgerline.plans.gold import (SALES_JOIN_KEYS, Gold, dim_customers, dim_products,
                                    fact_sales)
 from ledgerline.plans.silver import Silver, build_silver
+from ledgerline.session import compiled_stages
 from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed, text_lines
 from ledgerline.sources.tables import BRONZE_SCHEMAS, BRONZE_TABLES, GOLD_SCHEMAS, SILVER_SCHEMAS, Bronze, conform
 
@@ -95,8 +96,9 @@ class Warehouse:
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         start = time.perf_counter()
         try:
-            build().observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-              .parquet(self.table_path(run_id, layer, table))
+            with compiled_stages(self.spark):
+                build().observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+                  .parquet(self.table_path(run_id, layer, table))
             rows = int(obs.get["rows"])
         except Exception as e:
             self._append("_audit", [(run_id, layer, table, None, time.perf_counter() - start, "failed",

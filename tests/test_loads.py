@@ -167,3 +167,13 @@ def test_catalog_counts_what_readers_find(spark, sf_odd, tmp_path):
     with pytest.raises(ValueError, match="silver.erp_loc_a101"):
         W.data_catalog(spark)
     spark.sql("DROP VIEW silver.erp_loc_a101")
+
+
+def test_tables_are_written_by_functions_short_enough_to_compile(spark, tmp_path):
+    key, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(key)
+    wh = W.Warehouse(spark, str(tmp_path / "wh"))
+    assert wh.write("run", "gold", "numbers", lambda: seen.append(spark.conf.get(key)) or spark.range(3)) == 3
+    with pytest.raises(ZeroDivisionError):
+        wh.write("run", "gold", "none", lambda: spark.range(1 // 0))
+    assert seen == ["8000"] and spark.conf.get(key) == before
