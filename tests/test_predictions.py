@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from ledgerline.plans import recommendations
 from ledgerline.plans.recommendations import recommended_products
 from ledgerline.plans.retention import return_probability
 
@@ -65,3 +66,15 @@ def test_recommendations_of_tiny_tables(spark):
     alike = [(c, p) for c in range(30) for p in ("p", "q", "r")] + [(99, "s")]
     found = recommended_products(spark.createDataFrame(alike, PURCHASES)).collect()
     assert {(r.customer_id, r.product_number) for r in found} == {(c, "s") for c in range(30)} | {(99, p) for p in "pqr"}
+
+
+def test_recommendations_number_stored_rows_only(spark, monkeypatch):
+    plans, dense_key = [], recommendations.dense_key
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return dense_key(df, *args)
+
+    monkeypatch.setattr(recommendations, "dense_key", watched)
+    assert recommended_products(spark.createDataFrame([(1, "p"), (2, "q")], PURCHASES)).count() == 2
+    assert len(plans) == 3 and not any("Aggregate" in plan or "Join" in plan for plan in plans)
