report_refresh: add sales lines up once per customer and product

Symptom: twelve of the nineteen reports each read the whole sales fact, joined it with a dimension and added it up.
Evidence: over 6.5 million sales lines the job read 124.9 million rows and shuffled 750 MB, at 1999 CPU seconds a GB.
Fix: the refresh stores the sums per customer, and per product and year, in its run folder; reports that only add lines up read these instead of the fact.
Effect: at 1 GB of input CPU 2636 -> 1572 s, shuffle 4.66 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 3.38 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 587 -> 411 MB; at 6 GB of input CPU 10401 -> 5671 s, shuffle 43.96 -> 36.60 GB, spill 0.90 -> 0.00 GB, read 54.81 -> 21.56 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 839 -> 776 MB; with hot keys, at 1 GB of input CPU 2356 -> 1475 s, shuffle 4.52 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 3.33 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 587 -> 411 MB.

@@ -37,7 +37,7 @@ from ledgerline.operators.skew import hot_keys
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as R
 from ledgerline.plans.gold import (SALES_JOIN_KEYS, Gold, dim_customers, dim_products,
-                                   fact_sales)
+                                   fact_sales, summed_sales)
 from ledgerline.plans.silver import Silver, build_silver
 from ledgerline.session import compiled_stages
 from ledgerline.sources.extracts import numbered_lines, read_extract, split_typed, text_lines
@@ -283,9 +283,18 @@ def _materialized_gold(spark: SparkSession, silver: Silver, root: str) -> tuple[
 
 
 def report_refresh(spark: SparkSession, silver: Silver, root: str) -> DataFrame:
-    """Publish gold once, then write all nineteen reports from that one build."""
+    """Publish gold once, then write all nineteen reports from that one build.
+
+    Most reports only add sales lines up; they read sums stored once per key
+    instead of the fact.
+    """
     wh, run_id, gold = _materialized_gold(spark, silver, root)
-    rows = [(name, wh.write(run_id, "reports", name, lambda fn=fn: fn(gold))) for name, fn in R.REPORTS.items()]
+    source = {}
+    for key, names in R.READ_SUMS.items():
+        wh.write(run_id, "staging", f"sales_by_{key}", lambda: summed_sales(gold.fact, key))
+        source |= dict.fromkeys(names, Gold(gold.customers, gold.products, wh.read("staging", f"sales_by_{key}", run_id)))
+    rows = [(name, wh.write(run_id, "reports", name, lambda name=name, fn=fn: fn(source.get(name, gold))))
+            for name, fn in R.REPORTS.items()]
     wh.commit(run_id, ["reports"])
     return _result(rows, ["report_name", "row_count"], spark)
 
